@@ -7,22 +7,36 @@ executor and a restarted driver see the same files.
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    """The session's shared checkpoint folder.
+
+    When none is set, a local-mode session gets a fresh folder of its own; a
+    cluster session must name a shared one in ``spark.checkpoint.dir``.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for their "
             "outputs and lineage cuts"
         )
-    return root.rstrip("/")
+    root = tempfile.mkdtemp(prefix="tidewise-")
+    log.warning("spark.checkpoint.dir is not set; using %s for this local session", root)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
