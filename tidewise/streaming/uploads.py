@@ -28,10 +28,13 @@ def upload_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
 def numbered_lines(files: DataFrame, landing_name: str) -> DataFrame:
     """``file_name, line_no, line`` from whole files; the name is the path below the landing folder.
 
+    File paths come as URIs, so the name is percent-decoded.
+
     A final newline ends the last line rather than starting an empty one.
     """
     marker = f"/{landing_name}/"
-    name = F.substring(F.col("path"), F.instr(F.col("path"), marker) + len(marker), 1 << 20)
+    below = F.substring(F.col("path"), F.instr(F.col("path"), marker) + len(marker), 1 << 20)
+    name = F.url_decode(below)
     body = F.regexp_replace(F.col("text"), "\n$", "")
     return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1))) \
         .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
