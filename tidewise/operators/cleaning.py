@@ -36,6 +36,8 @@ def column_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def fit_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     """The fill value of each column; a column without a usable value is an error naming it."""
+    if not cols:
+        return {}
     row = df.agg(*[F.avg(_usable(c)).alias(c) for c in cols]).first()
     means = {c: row[c] for c in cols}
     empty = [c for c, m in means.items() if m is None]

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import work_dir
+
 
 def fit_logistic(train: DataFrame, features: str = "features", label: str = "label",
                  max_iter: int = 10, **params) -> LogisticRegressionModel:
@@ -19,6 +21,9 @@ def fit_logistic(train: DataFrame, features: str = "features", label: str = "lab
 
     Each L-BFGS iteration is one distributed tree aggregation of the gradient, so
     the training rows are persisted (memory, spilling to disk) for the fit only.
+    The model is handed out after a save and load in the shared work folder,
+    which drops the training summary: the summary holds the training
+    DataFrame, and with it the session, which tasks cannot serialize.
     """
     settings = dict(featuresCol=features, labelCol=label, maxIter=max_iter, regParam=0.0,
                     elasticNetParam=0.0, standardization=True, tol=1e-6, fitIntercept=True,
@@ -26,9 +31,12 @@ def fit_logistic(train: DataFrame, features: str = "features", label: str = "lab
     settings.update(params)
     rows = train.select(features, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return LogisticRegression(**settings).fit(rows)
+        fitted = LogisticRegression(**settings).fit(rows)
     finally:
         rows.unpersist()
+    path = work_dir(train.sparkSession, "classifier")
+    fitted.write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def coefficient_table(spark: SparkSession, model: LogisticRegressionModel,

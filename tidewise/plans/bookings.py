@@ -101,14 +101,13 @@ def late_bookings_by_voyage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 BOOKINGS_CURRENT_STATE_SQL = """
-SELECT BookingId, arg_max(VoyageId, booked_at) AS VoyageId, arg_max(Pclass, booked_at) AS Pclass,
-       arg_max(Name, booked_at) AS Name, arg_max(Sex, booked_at) AS Sex, arg_max(Age, booked_at) AS Age,
-       arg_max(SibSp, booked_at) AS SibSp, arg_max(Parch, booked_at) AS Parch,
-       arg_max(Ticket, booked_at) AS Ticket, arg_max(Fare, booked_at) AS Fare,
-       arg_max(Cabin, booked_at) AS Cabin, arg_max(Embarked, booked_at) AS Embarked,
-       max(booked_at) AS booked_at, arg_max(channel, booked_at) AS channel,
-       CAST(count(DISTINCT booked_at) AS BIGINT) AS versions
-FROM bookings GROUP BY BookingId
+WITH v AS (SELECT BookingId, CAST(count(DISTINCT booked_at) AS BIGINT) AS versions
+           FROM bookings GROUP BY BookingId),
+l AS (SELECT * FROM bookings
+      QUALIFY row_number() OVER (PARTITION BY BookingId ORDER BY booked_at DESC) = 1)
+SELECT l.BookingId, VoyageId, Pclass, Name, Sex, Age, SibSp, Parch, Ticket, Fare, Cabin, Embarked,
+       booked_at, channel, versions
+FROM l JOIN v ON l.BookingId = v.BookingId
 """
 LATE_BOOKINGS_BY_VOYAGE_SQL = """
 WITH v AS (

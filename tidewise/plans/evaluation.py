@@ -142,3 +142,21 @@ def one_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [("intercept", weights[0], int(groups[base]["n"])),
          ("sex", weights[1], int(groups[other]["n"]))], schema)
+
+
+def per_voyage_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One survival model per sailing, each scoring its own sailing's held-out passengers.
+
+    Models are fitted on the training side of the keyed split by distributed
+    Newton steps; returns ``VoyageId, PassengerId, label, p`` for held-out rows.
+    """
+    from ..operators.grouped_logistic import fit_per_group, score_per_group
+
+    manifest = _manifest(spark, data_dir)
+    rows = survival.preprocess(manifest).rows.select(
+        "VoyageId", "PassengerId", "label", vector_to_array("features").alias("features"))
+    u = key_fraction(PASSENGER.key, survival.SEED)
+    train_rows = rows.where(u < 1.0 - survival.TEST_SIZE)
+    held = rows.where(u >= 1.0 - survival.TEST_SIZE)
+    models = fit_per_group(train_rows, "VoyageId")
+    return score_per_group(held, models, "VoyageId").select("VoyageId", "PassengerId", "label", "p")

@@ -264,3 +264,9 @@ READABLE_TABLE_SQL = (
     "Title_Index FROM (" + PREPROCESSED_SQL + ")"
 )
 TRAINING_TABLE_SQL = "SELECT PassengerId, features, label FROM (" + PREPROCESSED_SQL + ")"
+
+
+def vector_to_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out probability vectors of the fitted model rendered as report text ``[1-p,p]``."""
+    t = train(preprocess(_manifest(spark, data_dir)))
+    return t.held_out.select(PASSENGER.key, vector_to_text("probability").alias("probability"))
