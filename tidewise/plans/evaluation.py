@@ -160,3 +160,87 @@ def per_voyage_models(spark: SparkSession, data_dir: str) -> DataFrame:
     held = rows.where(u >= 1.0 - survival.TEST_SIZE)
     models = fit_per_group(train_rows, "VoyageId")
     return score_per_group(held, models, "VoyageId").select("VoyageId", "PassengerId", "label", "p")
+
+
+# Reference SQL (DuckDB) for the given-model jobs, on the preprocessed manifest.
+def _given_margin_sql() -> str:
+    terms = f"CAST({GIVEN_INTERCEPT!r} AS DOUBLE)"
+    for i, w in enumerate(GIVEN_WEIGHTS):
+        terms = f"({terms} + features[{i + 1}] * CAST({w!r} AS DOUBLE))"
+    return terms
+
+
+SCORED_SQL = survival.PREPROCESSED_SQL + f""",
+scored AS (SELECT *, {_given_margin_sql()} AS margin FROM pre),
+sp AS (SELECT *, 1.0 / (1.0 + exp(-margin)) AS p FROM scored),
+held AS (SELECT * FROM sp WHERE u >= 0.8)
+"""
+SCORE_FIXED_MODEL_SQL = SCORED_SQL + """
+SELECT PassengerId, margin, [-margin, margin] AS raw, [1.0 - p, p] AS probability,
+       CASE WHEN p > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+FROM sp
+"""
+_RANKED = """
+, ranked AS (
+  SELECT label, VoyageId,
+         (rank() OVER (PARTITION BY {part} ORDER BY p)
+          + count(*) OVER (PARTITION BY {part} ORDER BY p RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         ) / 2.0 AS r
+  FROM held)
+"""
+ROC_AUC_EXACT_SQL = SCORED_SQL + _RANKED.format(part="1") + """
+SELECT CASE WHEN pos > 0 AND neg > 0 THEN (rsum - pos * (pos + 1) / 2.0) / (pos * neg) END AS auc,
+       CAST(pos AS BIGINT) AS positives, CAST(neg AS BIGINT) AS negatives
+FROM (SELECT sum(CASE WHEN label = 1.0 THEN r END) AS rsum,
+             count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label = 0.0) AS neg
+      FROM ranked)
+"""
+PER_VOYAGE_AUC_SQL = SCORED_SQL + _RANKED.format(part="VoyageId") + """
+SELECT VoyageId, CAST(pos + neg AS BIGINT) AS rows, CAST(pos AS BIGINT) AS positives,
+       CAST(neg AS BIGINT) AS negatives,
+       CASE WHEN pos > 0 AND neg > 0 THEN (rsum - pos * (pos + 1) / 2.0) / (pos * neg) END AS auc
+FROM (SELECT VoyageId, sum(CASE WHEN label = 1.0 THEN r END) AS rsum,
+             count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label = 0.0) AS neg
+      FROM ranked GROUP BY VoyageId)
+"""
+CLASSIFICATION_METRICS_SQL = SCORED_SQL + """
+SELECT CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn, CAST(tn AS BIGINT) AS tn,
+       CASE WHEN tp + fp + fn + tn > 0 THEN (tp + tn) / (tp + fp + fn + tn) END AS accuracy,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM (SELECT count(*) FILTER (WHERE p > 0.5 AND label = 1.0) AS tp,
+             count(*) FILTER (WHERE p > 0.5 AND label <> 1.0) AS fp,
+             count(*) FILTER (WHERE p <= 0.5 AND label = 1.0) AS fn,
+             count(*) FILTER (WHERE p <= 0.5 AND label <> 1.0) AS tn FROM held)
+"""
+LOG_LOSS_SQL = SCORED_SQL + """
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       avg(-(label * ln(least(greatest(p, 1e-15), 1 - 1e-15))
+             + (1 - label) * ln(1 - least(greatest(p, 1e-15), 1 - 1e-15)))) AS log_loss
+FROM held
+"""
+CALIBRATION_BY_DECILE_SQL = SCORED_SQL + """
+SELECT CAST(least(floor(p * 10), 9) AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS rows,
+       avg(p) AS mean_p, avg(CASE WHEN label = 1.0 THEN 1.0 ELSE 0.0 END) AS observed
+FROM held GROUP BY 1
+"""
+JOIN_BACK_SQL = SCORED_SQL + """
+SELECT h.PassengerId, h.p, m.Name, m.Age, m.Fare
+FROM held h LEFT JOIN manifest m ON h.PassengerId = m.PassengerId
+"""
+ONE_FEATURE_LOGISTIC_SQL = """
+WITH t AS (
+  SELECT Sex, Survived FROM manifest
+  WHERE Sex IN ('male', 'female')
+    AND CAST(('0x' || substr(md5('42:' || CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT AS DOUBLE)
+        / 4294967296.0 < 0.8),
+g AS (SELECT Sex, count(*) AS n, avg(CAST(Survived AS DOUBLE)) AS r FROM t GROUP BY Sex),
+o AS (SELECT *, row_number() OVER (ORDER BY n DESC, Sex) - 1 AS x FROM g),
+w AS (SELECT max(CASE WHEN x = 0 THEN r END) AS r0, max(CASE WHEN x = 1 THEN r END) AS r1,
+             max(CASE WHEN x = 0 THEN n END) AS n0, max(CASE WHEN x = 1 THEN n END) AS n1 FROM o),
+v AS (SELECT *, r0 > 0 AND r0 < 1 AND r1 > 0 AND r1 < 1 AS ok FROM w)
+SELECT 'intercept' AS term, CASE WHEN ok THEN ln(r0 / (1 - r0)) END AS weight,
+       CAST(n0 AS BIGINT) AS group_rows FROM v
+UNION ALL
+SELECT 'sex', CASE WHEN ok THEN ln(r1 / (1 - r1)) - ln(r0 / (1 - r0)) END, CAST(n1 AS BIGINT) FROM v
+"""

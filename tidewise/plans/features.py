@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.split import key_fraction
 from ..functions.text import extract_title as title_of
 from ..operators import categories, cleaning, features, split
-from ..operators.pipeline import filled_name
 from ..sources.tables import read_table
 from ..spec import PASSENGER
 from . import survival
@@ -117,9 +115,65 @@ def customer_segment_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "c_custkey", "c_mktsegment", F.col("c_mktsegment_Index").alias("segment_index"))
 
 
-def held_out_flag():
-    return key_fraction(PASSENGER.key, SEED) >= 1.0 - TEST_SIZE
-
-
-def filled(name: str) -> str:
-    return filled_name(PASSENGER, name)
+# Reference SQL (DuckDB).
+KEYED_SPLIT_SQL = (
+    "SELECT PassengerId, u, u >= 0.8 AS held_out FROM (SELECT PassengerId, "
+    + survival.KEY_FRACTION_SQL.format(key="PassengerId") + " AS u FROM manifest)"
+)
+EXTRACT_TITLE_SQL = (
+    r"SELECT PassengerId, Name, regexp_extract(Name, '([A-Za-z]+)\.', 1) AS Title FROM manifest"
+)
+FILL_CONSTANT_SQL = "SELECT PassengerId, coalesce(Embarked, 'S') AS Embarked FROM manifest"
+IMPUTE_MEAN_SQL = """
+WITH m AS (SELECT avg(CASE WHEN NOT isnan(Age) THEN Age END) AS a,
+                  avg(CASE WHEN NOT isnan(Fare) THEN Fare END) AS f FROM manifest)
+SELECT PassengerId,
+       CASE WHEN Age IS NULL OR isnan(Age) THEN m.a ELSE Age END AS Age,
+       CASE WHEN Fare IS NULL OR isnan(Fare) THEN m.f ELSE Fare END AS Fare, Name
+FROM manifest CROSS JOIN m
+"""
+COLUMN_MEANS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, avg(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END) AS mean, "
+    f"CAST(count(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN 1 END) AS BIGINT) AS values_used, "
+    f"CAST(count(*) - count(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN 1 END) AS BIGINT) AS values_skipped "
+    "FROM manifest"
+    for c in ("Age", "Fare", "SibSp", "Parch"))
+CATEGORY_DICTIONARY_SQL = survival.PREPROCESSED_SQL + (
+    "SELECT col AS column_name, value, CAST(n AS BIGINT) AS n, idx FROM dict")
+INDEX_CATEGORIES_SQL = survival.PREPROCESSED_SQL + r"""
+, b AS (
+  SELECT BookingId, Sex, coalesce(Embarked, 'S') AS emb,
+         regexp_extract(Name, '([A-Za-z]+)\.', 1) AS title FROM bookings),
+rows AS (
+  SELECT 'manifest' AS source, PassengerId AS row_id, Sex, emb, title FROM d
+  UNION ALL SELECT 'bookings', BookingId, Sex, emb, title FROM b)
+SELECT source, row_id,
+       coalesce(ds.idx, (SELECT k FROM k WHERE col = 'Sex')) AS Sex_Index,
+       coalesce(de.idx, (SELECT k FROM k WHERE col = 'Embarked')) AS Embarked_Index,
+       coalesce(dt.idx, (SELECT k FROM k WHERE col = 'Title')) AS Title_Index
+FROM rows
+LEFT JOIN dict ds ON ds.col = 'Sex' AND ds.value = rows.Sex
+LEFT JOIN dict de ON de.col = 'Embarked' AND de.value = rows.emb
+LEFT JOIN dict dt ON dt.col = 'Title' AND dt.value = rows.title
+"""
+UNSEEN_CATEGORIES_REPORT_SQL = survival.PREPROCESSED_SQL + r"""
+, b AS (
+  SELECT Sex, coalesce(Embarked, 'S') AS emb, regexp_extract(Name, '([A-Za-z]+)\.', 1) AS title
+  FROM bookings),
+bc AS (
+  SELECT 'Sex' AS col, Sex AS value, count(*) AS n FROM b WHERE Sex IS NOT NULL GROUP BY Sex
+  UNION ALL SELECT 'Embarked', emb, count(*) FROM b GROUP BY emb
+  UNION ALL SELECT 'Title', title, count(*) FROM b WHERE title IS NOT NULL GROUP BY title)
+SELECT bc.col AS column_name, bc.value, CAST(bc.n AS BIGINT) AS booking_rows,
+       coalesce(k.k, 0.0) AS unseen_index
+FROM bc LEFT JOIN k ON k.col = bc.col
+WHERE NOT EXISTS (SELECT 1 FROM dict WHERE dict.col = bc.col AND dict.value = bc.value)
+"""
+ASSEMBLE_FEATURES_SQL = survival.PREPROCESSED_SQL + "SELECT PassengerId, features FROM pre"
+CUSTOMER_SEGMENT_INDEX_SQL = """
+WITH c AS (SELECT c_mktsegment AS value, count(*) AS n FROM customer
+           WHERE c_mktsegment IS NOT NULL GROUP BY 1),
+d AS (SELECT value, CAST(row_number() OVER (ORDER BY n DESC, value) - 1 AS DOUBLE) AS idx FROM c)
+SELECT c_custkey, c_mktsegment, coalesce(d.idx, (SELECT CAST(count(*) AS DOUBLE) FROM d)) AS segment_index
+FROM customer LEFT JOIN d ON d.value = customer.c_mktsegment
+"""

@@ -260,12 +260,33 @@ SELECT Pclass, Sex, CAST(count(*) AS BIGINT) AS rows,
        count(*) FILTER (WHERE Survived = 1) / count(*) AS rate
 FROM manifest GROUP BY Pclass, Sex
 """
+DUPLICATE_KEY_REPORT_SQL = (
+    "SELECT PassengerId, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT ("
+    + ", ".join(f'"{c}"' for c in MANIFEST_COLUMN_LIST) + ")) AS BIGINT) AS distinct_versions, "
+    "list_filter([" + ", ".join(
+        f"CASE WHEN count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) > 1 "
+        f"THEN '{c}' END" for c in MANIFEST_COLUMN_LIST if c != "PassengerId")
+    + "], lambda x: x IS NOT NULL) AS differing FROM manifest GROUP BY PassengerId HAVING count(*) > 1"
+)
+REQUIRE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, EXISTS (SELECT 1 FROM information_schema.columns "
+    f"WHERE table_name = '{t}' AND column_name = '{c}') AS present"
+    for t in ("manifest", "bookings") for c in PASSENGER_COLUMNS)
+VOYAGE_MANIFEST_SUMMARY_SQL = """
+WITH v AS (SELECT VoyageId, CAST(count(*) AS BIGINT) AS passenger_rows,
+                  CAST(count(*) FILTER (WHERE Survived = 1) AS BIGINT) AS survivors,
+                  avg(CASE WHEN NOT isnan(Age) THEN Age END) AS mean_age
+           FROM manifest GROUP BY VoyageId)
+SELECT v.VoyageId, y.ship_name, p.port_name AS departure_port_name, passenger_rows, survivors, mean_age
+FROM v LEFT JOIN voyages y ON y.VoyageId = v.VoyageId
+LEFT JOIN ports p ON p.port_code = upper(trim(y.departure_port))
+"""
 CHECK_SHAPE_SQL = """
 WITH e AS (SELECT * FROM (VALUES
   (1, 'PassengerId'), (2, 'Survived'), (3, 'Pclass'), (4, 'Name'), (5, 'Sex'), (6, 'Age'),
   (7, 'SibSp'), (8, 'Parch'), (9, 'Ticket'), (10, 'Fare'), (11, 'Cabin'), (12, 'Embarked')) t(position, name)),
-a AS (SELECT CAST(column_index AS INTEGER) AS position, column_name AS name
-      FROM duckdb_columns() WHERE table_name = 'manifest')
+a AS (SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS name
+      FROM information_schema.columns WHERE table_name = 'manifest')
 SELECT CAST(coalesce(e.position, a.position) AS INTEGER) AS position, e.name AS expected_name,
        a.name AS actual_name, coalesce(e.name = a.name, false) AS matches,
        (SELECT CAST(count(*) AS BIGINT) FROM manifest) AS table_rows

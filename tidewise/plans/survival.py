@@ -218,24 +218,38 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "p_after")
 
 
-# Reference SQL (DuckDB): the preprocessed manifest, one row per accepted row.
-PREPROCESSED_SQL = r"""
+# Reference SQL (DuckDB).  The fold of the key into [0, 1) for the keyed split.
+KEY_FRACTION_SQL = ("CAST(('0x' || substr(md5('42:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT AS DOUBLE)"
+                    " / 4294967296.0")
+
+
+def preprocessed_sql(fit_where: str = "TRUE") -> str:
+    """The preprocessed manifest, fills and dictionaries fitted on rows matching ``fit_where``.
+
+    Also returns ``dict`` (column, value, n, idx) and ``k`` (column, K) as
+    named subqueries for reuse, and ``u``, the key fraction of each row.
+    """
+    u = KEY_FRACTION_SQL.format(key="PassengerId")
+    return rf"""
 WITH d AS (
-  SELECT *, coalesce(Embarked, 'S') AS emb, regexp_extract(Name, '([A-Za-z]+)\.', 1) AS title
+  SELECT *, coalesce(Embarked, 'S') AS emb, regexp_extract(Name, '([A-Za-z]+)\.', 1) AS title,
+         {u} AS u
   FROM manifest),
+f AS (SELECT * FROM d WHERE {fit_where}),
 means AS (
   SELECT avg(CASE WHEN NOT isnan(Age) THEN Age END) AS age_mean,
-         avg(CASE WHEN NOT isnan(Fare) THEN Fare END) AS fare_mean FROM manifest),
+         avg(CASE WHEN NOT isnan(Fare) THEN Fare END) AS fare_mean FROM f),
 counts AS (
-  SELECT 'Sex' AS col, Sex AS value, count(*) AS n FROM d WHERE Sex IS NOT NULL GROUP BY Sex
-  UNION ALL SELECT 'Embarked', emb, count(*) FROM d GROUP BY emb
-  UNION ALL SELECT 'Title', title, count(*) FROM d WHERE title IS NOT NULL GROUP BY title),
+  SELECT 'Sex' AS col, Sex AS value, count(*) AS n FROM f WHERE Sex IS NOT NULL GROUP BY Sex
+  UNION ALL SELECT 'Embarked', emb, count(*) FROM f GROUP BY emb
+  UNION ALL SELECT 'Title', title, count(*) FROM f WHERE title IS NOT NULL GROUP BY title),
 dict AS (
-  SELECT col, value, CAST(row_number() OVER (PARTITION BY col ORDER BY n DESC, value) - 1 AS DOUBLE) AS idx
+  SELECT col, value, n,
+         CAST(row_number() OVER (PARTITION BY col ORDER BY n DESC, value) - 1 AS DOUBLE) AS idx
   FROM counts),
 k AS (SELECT col, CAST(count(*) AS DOUBLE) AS k FROM dict GROUP BY col),
 p AS (
-  SELECT d.PassengerId, d.Survived, d.Pclass, d.SibSp, d.Parch, d.VoyageId,
+  SELECT d.PassengerId, d.Survived, d.Pclass, d.SibSp, d.Parch, d.VoyageId, d.u, d.Name,
          coalesce(ds.idx, (SELECT k FROM k WHERE col = 'Sex')) AS Sex_Index,
          CASE WHEN d.Age IS NULL OR isnan(d.Age) THEN means.age_mean ELSE d.Age END AS Age,
          CASE WHEN d.Fare IS NULL OR isnan(d.Fare) THEN means.fare_mean ELSE d.Fare END AS Fare,
@@ -245,25 +259,27 @@ p AS (
   LEFT JOIN dict ds ON ds.col = 'Sex' AND ds.value = d.Sex
   LEFT JOIN dict de ON de.col = 'Embarked' AND de.value = d.emb
   LEFT JOIN dict dt ON dt.col = 'Title' AND dt.value = d.title
-  WHERE d.Pclass IS NOT NULL AND d.SibSp IS NOT NULL AND d.Parch IS NOT NULL)
-SELECT PassengerId,
-       [CAST(Pclass AS DOUBLE), Sex_Index, Age, CAST(SibSp AS DOUBLE), CAST(Parch AS DOUBLE), Fare,
-        Embarked_Index, Title_Index] AS features,
-       CAST(Survived AS DOUBLE) AS label, Survived, Pclass, Sex_Index, Age, SibSp, Parch, Fare,
-       Embarked_Index, Title_Index, VoyageId,
-       CAST(('0x' || substr(md5('42:' || CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT AS DOUBLE)
-         / 4294967296.0 AS u
-FROM p
+  WHERE d.Pclass IS NOT NULL AND d.SibSp IS NOT NULL AND d.Parch IS NOT NULL),
+pre AS (
+  SELECT PassengerId,
+         [CAST(Pclass AS DOUBLE), Sex_Index, Age, CAST(SibSp AS DOUBLE), CAST(Parch AS DOUBLE), Fare,
+          Embarked_Index, Title_Index] AS features,
+         CAST(Survived AS DOUBLE) AS label, Survived, Pclass, Sex_Index, Age, SibSp, Parch, Fare,
+         Embarked_Index, Title_Index, VoyageId, u
+  FROM p)
 """
-MANIFEST_PREPROCESS_SQL = (
+
+
+PREPROCESSED_SQL = preprocessed_sql()
+MANIFEST_PREPROCESS_SQL = PREPROCESSED_SQL + (
     "SELECT PassengerId, features, label, Survived, Pclass, Sex_Index, Age, SibSp, Parch, Fare, "
-    "Embarked_Index, Title_Index FROM (" + PREPROCESSED_SQL + ")"
-)
-READABLE_TABLE_SQL = (
+    "Embarked_Index, Title_Index FROM pre")
+READABLE_TABLE_SQL = PREPROCESSED_SQL + (
     "SELECT PassengerId, Survived, Pclass, Sex_Index, Age, SibSp, Parch, Fare, Embarked_Index, "
-    "Title_Index FROM (" + PREPROCESSED_SQL + ")"
-)
-TRAINING_TABLE_SQL = "SELECT PassengerId, features, label FROM (" + PREPROCESSED_SQL + ")"
+    "Title_Index FROM pre")
+TRAINING_TABLE_SQL = PREPROCESSED_SQL + "SELECT PassengerId, features, label FROM pre"
+MANIFEST_PREPROCESS_FIT_ON_TRAIN_SQL = preprocessed_sql("u < 0.8") + (
+    "SELECT PassengerId, u >= 0.8 AS held_out, features, label FROM pre")
 
 
 def vector_to_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
