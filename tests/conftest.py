@@ -8,17 +8,18 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.master("local[4]")
         .appName("tidewise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewise-ckpt-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
@@ -28,11 +29,16 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd(data_root):
+    return f"{data_root}/odd"
+
+
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return f"{data_root}/sf0.001"
 
 
-@pytest.fixture(scope="session")
-def sf01(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture
+def scratch():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
