@@ -109,16 +109,18 @@ def check_shape(df: DataFrame, expected: Sequence[str]) -> DataFrame:
 def key_sequence_stats(df: DataFrame, key: str) -> DataFrame:
     """Whether keys run 1..n without gaps or repeats, whatever the row order.
 
-    ``missing_keys`` counts integers in 1..max_key that never occur; the distinct
-    count is Spark's two-phase distinct aggregate, shuffled by key.
+    ``missing_keys`` counts integers in 1..max_key that never occur.  Two
+    plain aggregates: rows per key (combined map-side, so a repeated key costs
+    one partial row per task), then totals over the distinct keys.
     """
-    k = _c(key)
-    stats = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(k).alias("distinct_keys"),
+    per_key = df.groupBy(_c(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    k = F.col("__k")
+    stats = per_key.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(k).alias("distinct_keys"),
         F.min(k).cast("bigint").alias("min_key"),
         F.max(k).cast("bigint").alias("max_key"),
-        F.count_distinct(F.when((k >= 1), k)).alias("__in_range"),
+        F.count(F.when(k >= 1, 1)).alias("__in_range"),
     )
     repeated = F.col("rows") - F.col("distinct_keys")
     missing = F.when(F.col("max_key") >= 1, F.col("max_key") - F.col("__in_range")).otherwise(0)

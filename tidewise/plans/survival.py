@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -181,9 +182,15 @@ def survival_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = train(preprocess(manifest))
     out = work_dir(spark, "survival_train_report")
     save_model(t.model, f"{out}/model")
-    auc = held_out_auc(t)
-    log.info("held-out ROC AUC: %s", auc)
-    report(t, manifest).write.mode("overwrite").parquet(f"{out}/report")
+    # The held-out scores feed both the AUC and the report: score them once.
+    scored = t.held_out.select(PASSENGER.key, "label", "p", "prediction", "probability") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        t.held_out = scored
+        log.info("held-out ROC AUC: %s", held_out_auc(t))
+        report(t, manifest).write.mode("overwrite").parquet(f"{out}/report")
+    finally:
+        scored.unpersist()
     return spark.read.parquet(f"{out}/report")
 
 
