@@ -99,7 +99,7 @@ def late_bookings_by_voyage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 BOOKINGS_CURRENT_STATE_SQL = """
 WITH v AS (SELECT BookingId, CAST(count(DISTINCT booked_at) AS BIGINT) AS versions
            FROM bookings GROUP BY BookingId),

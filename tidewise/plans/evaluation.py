@@ -162,7 +162,7 @@ def per_voyage_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_per_group(held, models, "VoyageId").select("VoyageId", "PassengerId", "label", "p")
 
 
-# Reference SQL (DuckDB) for the given-model jobs, on the preprocessed manifest.
+# Equivalent SQL (DuckDB) for the given-model jobs, on the preprocessed manifest.
 def _given_margin_sql() -> str:
     terms = f"CAST({GIVEN_INTERCEPT!r} AS DOUBLE)"
     for i, w in enumerate(GIVEN_WEIGHTS):

@@ -115,7 +115,7 @@ def customer_segment_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "c_custkey", "c_mktsegment", F.col("c_mktsegment_Index").alias("segment_index"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 KEYED_SPLIT_SQL = (
     "SELECT PassengerId, u, u >= 0.8 AS held_out FROM (SELECT PassengerId, "
     + survival.KEY_FRACTION_SQL.format(key="PassengerId") + " AS u FROM manifest)"

@@ -201,7 +201,7 @@ MANIFEST_COLUMN_LIST = list(PASSENGER_COLUMNS) + ["VoyageId"]
 BOOKING_COLUMN_LIST = ["BookingId", "VoyageId", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch",
                        "Ticket", "Fare", "Cabin", "Embarked", "booked_at", "received_at", "channel"]
 
-# Reference SQL (DuckDB) for the checks above, over views named as the tables.
+# Equivalent SQL (DuckDB) for the checks above, over views named as the tables.
 CHECK_ALLOWED_SQL = _rule_sql("manifest", _ALLOWED_SQL)
 CHECK_TEXT_SQL = _rule_sql("manifest", _TEXT_SQL)
 CHECK_RANGE_SQL = _rule_sql("manifest", _RANGE_SQL)

@@ -225,7 +225,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "p_after")
 
 
-# Reference SQL (DuckDB).  The fold of the key into [0, 1) for the keyed split.
+# Equivalent SQL (DuckDB).  The fold of the key into [0, 1) for the keyed split.
 KEY_FRACTION_SQL = ("CAST(('0x' || substr(md5('42:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT AS DOUBLE)"
                     " / 4294967296.0")
 
