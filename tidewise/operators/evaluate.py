@@ -18,8 +18,8 @@ def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[st
                   buckets: int = 4096) -> DataFrame:
     """Exact ROC AUC per group: the share of positive-negative pairs ranked right, ties half.
 
-    Returns ``*group_cols, positives, negatives, auc`` (auc null when a class is
-    absent).  No step sorts all rows in one task:
+    Returns ``*group_cols, rows, positives, negatives, auc`` (auc null when a
+    class is absent; rows counts every scored row, whatever its label).  No step sorts all rows in one task:
 
     1. rows collapse to one row per (group, distinct score) with class counts,
        combined map-side;
@@ -38,7 +38,8 @@ def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[st
         df.select(*[F.col(c) for c in g], s.alias("__s"), y.alias("__y"))
         .groupBy(*g, "__s")
         .agg(F.count(F.when(F.col("__y") == 1.0, 1)).alias("__pos"),
-             F.count(F.when(F.col("__y") == 0.0, 1)).alias("__neg"))
+             F.count(F.when(F.col("__y") == 0.0, 1)).alias("__neg"),
+             F.count(F.lit(1)).alias("__rows"))
         .withColumn("__b", F.least(F.greatest(F.floor(F.col("__s") * buckets), F.lit(0)),
                                    F.lit(buckets - 1)))
     )
@@ -56,11 +57,12 @@ def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[st
     pairs = F.col("r.__pos") * (F.col("r.__below") + F.col("b.__below_bucket")
                                 + F.lit(0.5) * F.col("r.__neg"))
     out = joined.groupBy(*[F.col(f"r.{c}").alias(c) for c in g]).agg(
+        F.sum("r.__rows").alias("rows"),
         F.sum("r.__pos").alias("positives"), F.sum("r.__neg").alias("negatives"),
         F.sum(pairs.cast("double")).alias("__pairs"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("__pairs") / (F.col("positives").cast("double") * F.col("negatives")))
-    return out.select(*g, "positives", "negatives", auc.alias("auc"))
+    return out.select(*g, "rows", "positives", "negatives", auc.alias("auc"))
 
 
 def class_counts(df: DataFrame, label: str) -> tuple[int, int]:

@@ -30,3 +30,11 @@ def random_split(df: DataFrame, test_size: float = 0.2,
     """Seeded unstratified split without a key; membership depends on partitioning."""
     train, test = df.randomSplit([1.0 - test_size, test_size], seed=seed)
     return train, test
+
+
+def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(train, test): keyed and reproducible when ``key`` is given, else a random split."""
+    if key is not None:
+        return keyed_split(df, key, seed, test_size)
+    return random_split(df, test_size, seed)

@@ -120,3 +120,34 @@ SELECT VoyageId, CAST(count(*) AS BIGINT) AS versions,
        CAST(max(delay) AS BIGINT) AS max_delay_seconds
 FROM v GROUP BY VoyageId
 """
+
+
+def _expected_survivors_sql() -> str:
+    margin = f"CAST({evaluation.GIVEN_INTERCEPT!r} AS DOUBLE)"
+    for i, w in enumerate(evaluation.GIVEN_WEIGHTS):
+        margin = f"({margin} + features[{i + 1}] * CAST({w!r} AS DOUBLE))"
+    return survival.PREPROCESSED_SQL + rf"""
+, cur AS (
+  SELECT *, coalesce(Embarked, 'S') AS emb, regexp_extract(Name, '([A-Za-z]+)\.', 1) AS title
+  FROM bookings QUALIFY row_number() OVER (PARTITION BY BookingId ORDER BY booked_at DESC) = 1),
+bf AS (
+  SELECT c.VoyageId, c.Pclass IS NOT NULL AND c.SibSp IS NOT NULL AND c.Parch IS NOT NULL AS ok,
+         [CAST(c.Pclass AS DOUBLE), coalesce(ds.idx, (SELECT k FROM k WHERE col = 'Sex')),
+          CASE WHEN c.Age IS NULL OR isnan(c.Age) THEN means.age_mean ELSE c.Age END,
+          CAST(c.SibSp AS DOUBLE), CAST(c.Parch AS DOUBLE),
+          CASE WHEN c.Fare IS NULL OR isnan(c.Fare) THEN means.fare_mean ELSE c.Fare END,
+          coalesce(de.idx, (SELECT k FROM k WHERE col = 'Embarked')),
+          coalesce(dt.idx, (SELECT k FROM k WHERE col = 'Title'))] AS features
+  FROM cur c CROSS JOIN means
+  LEFT JOIN dict ds ON ds.col = 'Sex' AND ds.value = c.Sex
+  LEFT JOIN dict de ON de.col = 'Embarked' AND de.value = c.emb
+  LEFT JOIN dict dt ON dt.col = 'Title' AND dt.value = c.title),
+bp AS (SELECT VoyageId, ok, 1.0 / (1.0 + exp(-{margin})) AS p FROM bf)
+SELECT VoyageId, CAST(count(*) AS BIGINT) AS bookings,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS unscored,
+       coalesce(sum(CASE WHEN ok THEN p END), 0.0) AS expected_survivors
+FROM bp GROUP BY VoyageId
+"""
+
+
+BOOKINGS_EXPECTED_SURVIVORS_SQL = _expected_survivors_sql()

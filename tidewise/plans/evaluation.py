@@ -88,8 +88,7 @@ def per_voyage_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores = held_out_scores(_manifest(spark, data_dir))
     out = evaluate.tie_aware_auc(scores, "p", "label", ["VoyageId"])
-    return out.select("VoyageId", (F.col("positives") + F.col("negatives")).alias("rows"),
-                      "positives", "negatives", "auc")
+    return out.select("VoyageId", "rows", "positives", "negatives", "auc")
 
 
 def join_back_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,10 +195,10 @@ FROM (SELECT sum(CASE WHEN label = 1.0 THEN r END) AS rsum,
       FROM ranked)
 """
 PER_VOYAGE_AUC_SQL = SCORED_SQL + _RANKED.format(part="VoyageId") + """
-SELECT VoyageId, CAST(pos + neg AS BIGINT) AS rows, CAST(pos AS BIGINT) AS positives,
+SELECT VoyageId, CAST(n AS BIGINT) AS rows, CAST(pos AS BIGINT) AS positives,
        CAST(neg AS BIGINT) AS negatives,
        CASE WHEN pos > 0 AND neg > 0 THEN (rsum - pos * (pos + 1) / 2.0) / (pos * neg) END AS auc
-FROM (SELECT VoyageId, sum(CASE WHEN label = 1.0 THEN r END) AS rsum,
+FROM (SELECT VoyageId, count(*) AS n, sum(CASE WHEN label = 1.0 THEN r END) AS rsum,
              count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label = 0.0) AS neg
       FROM ranked GROUP BY VoyageId)
 """
