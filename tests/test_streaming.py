@@ -44,7 +44,7 @@ def test_hourly_counts_drop_late_versions(spark, scratch):
     stream = feed.booking_stream(spark, f"{scratch}/landing/*")
     run = feed.run_available(feed.start_hourly(stream, f"{scratch}/out", f"{scratch}/ckpt"))
     got = {r["window_start"]: (r["versions"], r["bookings"])
-           for r in feed.latest_updates(spark, f"{scratch}/out", ["VoyageId", "window_start"]).collect()}
+           for r in feed.hourly_counts(spark, f"{scratch}/out").collect()}
     assert got == {T0: (3, 2), T0 + dt.timedelta(hours=1): (1, 1)}
     assert feed.late_rows([run]) == 1
 

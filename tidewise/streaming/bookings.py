@@ -94,8 +94,8 @@ def too_late() -> Column:
     return F.col("received_at") > F.col("booked_at") + F.expr(ACCEPTED_DELAY)
 
 
-def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Versions and distinct bookings per sailing per UTC hour of booked_at.
+def hourly_versions(stream: DataFrame) -> DataFrame:
+    """Distinct accepted versions with their UTC hour of booked_at.
 
     Versions received more than 24 hours after booked_at are dropped and
     counted in the observed metric ``late.late_rows``; copies are dropped by
@@ -105,9 +105,14 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
     return (observed.where(~too_late())
             .withWatermark("booked_at", WATERMARK_DELAY)
             .dropDuplicates(VERSION_KEY)
-            .groupBy("VoyageId", F.window("booked_at", "1 hour").alias("window"))
-            .agg(F.count(F.lit(1)).alias("versions"),
-                 F.size(F.collect_set("BookingId")).cast("bigint").alias("bookings")))
+            .select("VoyageId", "BookingId",
+                    F.date_trunc("hour", F.col("booked_at")).alias("window_start")))
+
+
+def hourly_partials(batch: DataFrame) -> DataFrame:
+    """Per micro-batch: versions per (sailing, hour, booking); every later step is a sum."""
+    return batch.groupBy("VoyageId", "window_start", "BookingId").agg(
+        F.count(F.lit(1)).alias("versions"))
 
 
 def batch_folder_writer(out: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
@@ -124,20 +129,24 @@ def batch_folder_writer(out: str, prepare: Callable[[DataFrame], DataFrame] | No
 
 
 def start_hourly(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Emit updated hourly counts each micro-batch into per-batch folders."""
-    flat = hourly_counts(stream).select("VoyageId", F.col("window.start").alias("window_start"),
-                                        "versions", "bookings")
-    return (flat.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out))
+    """Write each micro-batch's partial hourly counts into its own batch folder."""
+    return (hourly_versions(stream).writeStream
+            .foreachBatch(batch_folder_writer(out, hourly_partials))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def latest_updates(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest emitted row per key across the per-batch folders of an update-mode query."""
-    updates = spark.read.parquet(out)
-    values = [c for c in updates.columns if c not in keys + ["batch_id"]]
-    packed = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("__last")
-    return updates.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__last.{c}").alias(c)
-                                                              for c in values])
+def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    """``VoyageId, window_start, versions, bookings`` folded from the partials of all batches.
+
+    Both steps are plain sums and counts, combined map-side, so a sailing-hour
+    holding many bookings is spread over tasks rather than held in one state row.
+    """
+    partials = spark.read.parquet(out)
+    per_booking = partials.groupBy("VoyageId", "window_start", "BookingId").agg(
+        F.sum("versions").alias("versions"))
+    return per_booking.groupBy("VoyageId", "window_start").agg(
+        F.sum("versions").cast("bigint").alias("versions"),
+        F.count(F.lit(1)).alias("bookings"))
 
 
 def late_rows(queries: list[StreamingQuery]) -> int:
