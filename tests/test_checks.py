@@ -1,5 +1,3 @@
-import math
-
 from pyspark.sql import types as T
 
 from tidewise.operators import checks
@@ -95,4 +93,3 @@ def test_quarantine_failures_in_rule_order(spark):
     got = {r["PassengerId"]: r["f"] for r in flagged.collect()}
     assert got[1] == ["allowed_Survived", "allowed_Sex", "punctuation", "known_title", "range_Age"]
     assert got[2] == []
-    assert not math.isnan(1.0)

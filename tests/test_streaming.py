@@ -1,7 +1,7 @@
 import datetime as dt
+import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from tidewise.plans import survival
 from tidewise.sources.tables import read_table
@@ -72,7 +72,6 @@ def test_upload_stream_reads_each_file_once(spark, scratch):
     header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
     uploads = {"a.csv": [header, '1,0,3,"A, Mr. B",male,22,1,0,T,7.25,,S', ""],
                "b.csv": [header, '2,x,3,"C, Mr. D",male,22,1,0,T,7.25,,S']}
-    import os
     for round_names in (["a.csv"], ["b.csv"]):
         for name in round_names:
             os.makedirs(landing, exist_ok=True)
@@ -85,4 +84,3 @@ def test_upload_stream_reads_each_file_once(spark, scratch):
     bad = spark.read.parquet(f"{scratch}/out/quarantine").collect()
     assert [(r["file_name"], r["PassengerId"]) for r in typed] == [("a.csv", 1)]
     assert [(r["file_name"], r["line_no"], r["reason"]) for r in bad] == [("b.csv", 2, "bad_label")]
-    assert F is not None
