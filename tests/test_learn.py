@@ -81,12 +81,12 @@ def test_per_group_newton_matches_numpy(spark):
         y = (rng.random(n) < 1 / (1 + np.exp(-(b0 + b1 * x)))).astype(float)
         rows += [(g, [float(v)], float(t)) for v, t in zip(x, y)]
     df = spark.createDataFrame(rows, "g int, features array<double>, label double")
-    models = {r["g"]: r["beta"] for r in fit_per_group(df, "g", width=1, iterations=10, ridge=0.0).collect()}
+    models = {r["g"]: r["beta"] for r in fit_per_group(df, "g", width=1, iterations=30, ridge=0.0, tolerance=1e-12).collect()}
     for g in (1, 2):
         sub = [(r[1][0], r[2]) for r in rows if r[0] == g]
         best = newton_logistic(np.array([[a] for a, _ in sub]), np.array([b for _, b in sub]))
         assert np.allclose(models[g], best, atol=1e-6)
-    scored = score_per_group(df, fit_per_group(df, "g", width=1, iterations=10, ridge=0.0), "g", width=1)
+    scored = score_per_group(df, fit_per_group(df, "g", width=1, iterations=30, ridge=0.0, tolerance=1e-12), "g", width=1)
     assert scored.where(F.col("p").isNull()).count() == 0
 
 

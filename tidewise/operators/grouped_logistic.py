@@ -4,8 +4,8 @@ Each Newton step is one grouped aggregate: every row adds its gradient
 ``(y - p) x`` and Hessian ``p (1 - p) x x'`` to its group's sums, which Spark
 combines map-side, so a group holding a third of all rows is summed by every
 task that holds some of it rather than by one task.  The per-group 9x9 (for
-eight inputs) systems are then solved by a grouped pandas function over the
-small table of sums, one row per group.  No group's rows are ever collected
+eight inputs) systems are then solved by a vectorized pandas function over
+the small table of sums, one row per group.  No group's rows are ever collected
 in one place.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,60 +33,80 @@ def _probability(design: list, beta: str) -> F.Column:
 
 def _newton_sums(rows: DataFrame, coefficients: DataFrame, group: str, features: str,
                  label: str, width: int) -> DataFrame:
+    """One row per group: current ``beta``, gradient ``__g``, upper-triangle Hessian ``__h``, ``__n``."""
     design = _design(features, width)
     joined = rows.join(coefficients, group)
     with_p = joined.withColumn("__p", _probability(design, "beta"))
     p = F.col("__p")
     y = F.col(label)
-    sums = [F.sum((y - p) * xj).alias(f"g{j}") for j, xj in enumerate(design)]
+    sums = [F.sum((y - p) * xj).alias(f"__g{j}") for j, xj in enumerate(design)]
     for j in range(width + 1):
         for k in range(j, width + 1):
-            sums.append(F.sum(p * (F.lit(1.0) - p) * design[j] * design[k]).alias(f"h{j}_{k}"))
-    sums.append(F.count(F.lit(1)).alias("n"))
-    return with_p.groupBy(group).agg(*sums).join(coefficients, group)
-
-
-def _solver(group: str, width: int, ridge: float):
-    size = width + 1
-
-    def step(pdf: pd.DataFrame) -> pd.DataFrame:
+            sums.append(F.sum(p * (F.lit(1.0) - p) * design[j] * design[k]).alias(f"__h{j}_{k}"))
+    sums.append(F.count(F.lit(1)).alias("__n"))
+    totals = with_p.groupBy(group).agg(*sums)
+    packed = totals.select(
+        group, "__n",
+        F.array(*[F.col(f"__g{j}") for j in range(width + 1)]).alias("__g"),
+        F.array(*[F.col(f"__h{j}_{k}") for j in range(width + 1)
+                  for k in range(j, width + 1)]).alias("__h"))
+    return packed.join(coefficients, group)
+
+
+def _newton_step(size: int, ridge: float):
+    upper = np.triu_indices(size)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def step(beta: pd.Series, g: pd.Series, h: pd.Series, n: pd.Series) -> pd.Series:
         out = []
-        for _, r in pdf.iterrows():
-            g = np.array([r[f"g{j}"] for j in range(size)])
-            h = np.zeros((size, size))
-            for j in range(size):
-                for k in range(j, size):
-                    h[j, k] = h[k, j] = r[f"h{j}_{k}"]
-            h[np.arange(1, size), np.arange(1, size)] += ridge * max(r["n"], 1)
-            beta = np.asarray(r["beta"], dtype=float)
+        for b, gg, hh, nn in zip(beta, g, h, n):
+            b = np.asarray(b, dtype=float)
+            hess = np.zeros((size, size))
+            hess[upper] = hh
+            hess = hess + np.triu(hess, 1).T
+            penalty = ridge * max(int(nn), 1)
+            hess[np.arange(1, size), np.arange(1, size)] += penalty
+            grad = np.asarray(gg, dtype=float) - penalty * np.r_[0.0, b[1:]]
             try:
-                beta = beta + np.linalg.solve(h, g - ridge * max(r["n"], 1) * np.r_[0.0, beta[1:]])
+                b = b + np.linalg.solve(hess, grad)
             except np.linalg.LinAlgError:
                 pass
-            out.append({group: r[group], "beta": beta.tolist()})
-        return pd.DataFrame(out, columns=[group, "beta"])
+            out.append(b.tolist())
+        return pd.Series(out)
 
     return step
 
 
 def fit_per_group(rows: DataFrame, group: str, features: str = "features", label: str = "label",
-                  width: int = 8, iterations: int = 8, ridge: float = 1e-6) -> DataFrame:
+                  width: int = 8, iterations: int = 15, ridge: float = 1e-6,
+                  tolerance: float = 1e-7) -> DataFrame:
     """``group, beta``: intercept then weights of each group's logistic model.
 
     ``features`` is an ``array<double>`` of ``width`` values.  A tiny ridge
     (``ridge`` times the group's row count, intercept unpenalized) keeps the
-    step defined for small or separable groups.  The coefficient table is
-    checkpointed after each step so lineage stays one step long.
+    step defined for small or separable groups.  Each step's small system is
+    solved by a vectorized pandas function over the one-row-per-group sums;
+    steps stop once no coefficient moves by more than ``tolerance``.  The
+    coefficient table is checkpointed after each step so lineage stays one
+    step long; the training rows are persisted for the steps.
     """
-    group_type = rows.schema[group].dataType
-    schema = T.StructType([T.StructField(group, group_type),
-                           T.StructField("beta", T.ArrayType(T.DoubleType()))])
-    coefficients = rows.select(group).distinct().withColumn(
-        "beta", F.array_repeat(F.lit(0.0), width + 1))
-    solve = _solver(group, width, ridge)
-    for _ in range(iterations):
-        sums = _newton_sums(rows, coefficients, group, features, label, width)
-        coefficients = sums.groupBy(group).applyInPandas(solve, schema).checkpoint(eager=True)
+    step = _newton_step(width + 1, ridge)
+    rows = rows.select(group, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        coefficients = rows.select(group).distinct().withColumn(
+            "beta", F.array_repeat(F.lit(0.0), width + 1)).checkpoint(eager=True)
+        for _ in range(iterations):
+            sums = _newton_sums(rows, coefficients, group, features, label, width)
+            updated = sums.select(group, F.col("beta").alias("__old"),
+                                  step("beta", "__g", "__h", "__n").alias("beta")).checkpoint(eager=True)
+            moved = updated.select(F.max(F.aggregate(
+                F.zip_with("beta", "__old", lambda a, b: F.abs(a - b)), F.lit(0.0),
+                lambda acc, x: F.greatest(acc, x)))).first()[0]
+            coefficients = updated.drop("__old")
+            if moved is None or moved <= tolerance:
+                break
+    finally:
+        rows.unpersist()
     return coefficients
 
 
