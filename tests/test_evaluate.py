@@ -62,3 +62,12 @@ def test_confusion_log_loss_and_bands(spark):
     assert bands[9] == 2 and bands[5] == 1
     empty = evaluate.confusion_metrics(df.where(F.lit(False)), "p", "label").first()
     assert empty["precision"] is None and empty["accuracy"] is None
+
+
+def test_auc_on_raw_margin_bucketed_by_probability(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.gauss(0, 30), float(rnd.random() < 0.5)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "m double, label double").withColumn(
+        "p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))))
+    got = evaluate.tie_aware_auc(df, "m", "label", buckets=64, bucket_by="p").first()["auc"]
+    assert abs(got - brute_auc(rows)) < 1e-12

@@ -15,7 +15,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
 
 
 def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
-                  buckets: int = 4096) -> DataFrame:
+                  buckets: int = 4096, bucket_by: str | None = None) -> DataFrame:
     """Exact ROC AUC per group: the share of positive-negative pairs ranked right, ties half.
 
     Returns ``*group_cols, rows, positives, negatives, auc`` (auc null when a
@@ -28,20 +28,25 @@ def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[st
     3. a window partitioned by (group, bucket) gives the negatives below each
        score within its bucket, so a hot group spreads over many tasks.
 
-    Scores are expected in [0, 1]; others are clamped to the edge buckets, which
-    keeps the result exact and only narrows the spread.
+    Buckets are cut on ``bucket_by`` (the score itself by default), which must
+    lie in [0, 1] and never decrease as the score grows, such as the
+    probability of a raw margin.  Values outside are clamped to the edge
+    buckets, which keeps the result exact and only narrows the spread.
     """
     g = list(group_cols)
     s = F.col(score).cast("double")
     y = F.col(label).cast("double")
+    position = F.col(bucket_by).cast("double") if bucket_by else s
     per_score = (
-        df.select(*[F.col(c) for c in g], s.alias("__s"), y.alias("__y"))
+        df.select(*[F.col(c) for c in g], s.alias("__s"), y.alias("__y"), position.alias("__at"))
         .groupBy(*g, "__s")
         .agg(F.count(F.when(F.col("__y") == 1.0, 1)).alias("__pos"),
              F.count(F.when(F.col("__y") == 0.0, 1)).alias("__neg"),
-             F.count(F.lit(1)).alias("__rows"))
-        .withColumn("__b", F.least(F.greatest(F.floor(F.col("__s") * buckets), F.lit(0)),
+             F.count(F.lit(1)).alias("__rows"),
+             F.min("__at").alias("__at"))
+        .withColumn("__b", F.least(F.greatest(F.floor(F.col("__at") * buckets), F.lit(0)),
                                    F.lit(buckets - 1)))
+        .drop("__at")
     )
     before_bucket = Window.partitionBy(*g).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = (

@@ -135,8 +135,13 @@ def report(t: Trained, raw: DataFrame, raw_cols=PASSENGER_COLUMNS) -> DataFrame:
 
 
 def held_out_auc(t: Trained) -> float | None:
-    """Exact, tie-aware held-out ROC AUC of the survival probability."""
-    row = tie_aware_auc(t.held_out, "p", "label").first()
+    """Exact, tie-aware held-out ROC AUC of the raw margin, taken before any join.
+
+    The margin orders rows as the probability does but without the ties that
+    appear where the probability rounds to 0 or 1; buckets are cut on p.
+    """
+    scores = t.held_out.withColumn("__margin", vector_to_array("rawPrediction")[1])
+    row = tie_aware_auc(scores, "__margin", "label", bucket_by="p").first()
     return row["auc"]
 
 
@@ -183,8 +188,8 @@ def survival_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "survival_train_report")
     save_model(t.model, f"{out}/model")
     # The held-out scores feed both the AUC and the report: score them once.
-    scored = t.held_out.select(PASSENGER.key, "label", "p", "prediction", "probability") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    scored = t.held_out.select(PASSENGER.key, "label", "p", "prediction", "probability",
+                               "rawPrediction").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         t.held_out = scored
         log.info("held-out ROC AUC: %s", held_out_auc(t))
