@@ -97,6 +97,9 @@ def too_late() -> Column:
 def hourly_versions(stream: DataFrame) -> DataFrame:
     """Distinct accepted versions with their UTC hour of booked_at.
 
+    Windows are aligned to the epoch, so they are UTC hours whatever the
+    session time zone.
+
     Versions received more than 24 hours after booked_at are dropped and
     counted in the observed metric ``late.late_rows``; copies are dropped by
     a dedupe whose state the watermark bounds.
@@ -106,7 +109,7 @@ def hourly_versions(stream: DataFrame) -> DataFrame:
             .withWatermark("booked_at", WATERMARK_DELAY)
             .dropDuplicates(VERSION_KEY)
             .select("VoyageId", "BookingId",
-                    F.date_trunc("hour", F.col("booked_at")).alias("window_start")))
+                    F.window("booked_at", "1 hour")["start"].alias("window_start")))
 
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
