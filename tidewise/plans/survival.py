@@ -294,7 +294,7 @@ MANIFEST_PREPROCESS_FIT_ON_TRAIN_SQL = preprocessed_sql("u < 0.8") + (
     "SELECT PassengerId, u >= 0.8 AS held_out, features, label FROM pre")
 
 
-def vector_to_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def held_out_probability_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out probability vectors of the fitted model rendered as report text ``[1-p,p]``."""
     t = train(preprocess(_manifest(spark, data_dir)))
     return t.held_out.select(PASSENGER.key, vector_to_text("probability").alias("probability"))
