@@ -17,8 +17,8 @@ from . import survival
 DOCUMENT = FeatureSpec(
     key="doc_id",
     target="quality",
+    mean_fills=("log_chars",),
     categoricals=("lang", "source"),
-    required_present=("log_chars",),
     features=("log_chars", "lang_Index", "source_Index"),
 )
 
@@ -36,7 +36,11 @@ def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out documents with their label and predicted probability of quality."""
+    """Held-out documents with their label and predicted probability of quality.
+
+    A missing length gets the mean length; rows without a label are scored
+    but not trained on.
+    """
     p = survival.preprocess(labelled_documents(spark, data_dir), DOCUMENT)
     t = survival.train(p)
     return t.held_out.select("doc_id", "label", "p")

@@ -114,11 +114,14 @@ def train(p: Preprocessed, seed: int = SEED, test_size: float = TEST_SIZE,
           max_iter: int = 10) -> Trained:
     """Keyed split, fit on the training side, score the held-out side.
 
+    Training rows without a label are left out of the fit; held-out rows are
+    all scored.
+
     ``held_out`` carries every preprocessed column plus ``rawPrediction``,
     ``probability``, ``prediction`` and ``p`` (the survival probability).
     """
     u = key_fraction(p.spec.key, seed)
-    train_rows = p.rows.where(u < 1.0 - test_size)
+    train_rows = p.rows.where((u < 1.0 - test_size) & F.col("label").isNotNull())
     held = p.rows.where(u >= 1.0 - test_size)
     classifier = fit_logistic(train_rows, max_iter=max_iter)
     scored = classifier.transform(held).withColumn("p", positive_probability())
