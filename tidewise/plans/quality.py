@@ -1,6 +1,6 @@
 """Data checks, profiles and simple views of the passenger tables.
 
-The manifest rules restate the project's fixture assertions as checks over a
+The manifest rules are assertions about a passenger table, run as checks over a
 whole table: allowed values of the target, class and sex; a name shaped like
 ``Surname, Title. Given`` with a common title; numbers in range; keys running
 1..n.  Each job is one or two aggregates over the table.

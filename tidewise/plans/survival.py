@@ -2,7 +2,7 @@
 
 Each job takes a session and the folder of input tables and returns a
 DataFrame; files it writes go to a fresh folder below the shared checkpoint
-folder.  The flow follows the project's two batch jobs:
+folder.  The model is built in two batch stages:
 
 * preprocessing: mean fills for Age and Fare (null and NaN), Embarked null to
   'S', the title from the name, frequency indexes for Sex, Embarked and Title,
