@@ -85,3 +85,13 @@ def test_reject_missing_splits_rows(spark):
     ok, rejected = features.reject_missing(df, ["a", "b"])
     assert ok.count() == 1 and rejected.count() == 2
     assert ok.select(F.col("a")).first()[0] == 1
+
+
+def test_large_dictionary_ranks_match_window_ranks(spark):
+    rows = [(f"v{i % 97}",) for i in range(2000)] + [(f"w{i}",) for i in range(300)] + [(None,)]
+    df = spark.createDataFrame(rows, "v string").withColumn("u", F.concat(F.col("v"), F.lit("x")))
+    small = categories.category_dictionary(df, ["v", "u"])
+    large = categories.category_dictionary(df, ["v", "u"], window_limit=10)
+    key = lambda r: (r["column_name"], r["value"])
+    assert sorted(small.collect(), key=key) == sorted(large.collect(), key=key)
+    assert sorted(r["idx"] for r in small.where("column_name = 'v'").collect()) == [float(i) for i in range(397)]

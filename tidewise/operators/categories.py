@@ -33,21 +33,62 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+# Up to this many distinct values per dictionary, ranks come from one window
+# partition per column; beyond it, from a range-partitioned sort.
+WINDOW_RANK_LIMIT = 1_000_000
+
+
+def category_dictionary(df: DataFrame, cols: Sequence[str],
+                        window_limit: int | None = WINDOW_RANK_LIMIT) -> DataFrame:
     """``column_name, value, n, idx``: each column's dictionary with its indexes.
 
-    The ranking window runs over distinct values only, one window partition per column.
+    Ranking runs over distinct values only.  Small dictionaries are ranked by a
+    window per column; a dictionary of more than ``window_limit`` values is
+    ranked by :func:`dense_positions`, so no task holds a whole column.  With
+    ``window_limit`` None the window is used without counting first.
     """
-    order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return category_counts(df, cols).withColumn(
-        "idx", (F.row_number().over(order) - 1).cast("double")
-    )
+    counts = category_counts(df, cols)
+    largest = 0
+    if window_limit is not None:
+        largest = counts.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+    if window_limit is None or largest <= window_limit:
+        order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
+        return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("double"))
+    ranked = dense_positions(counts, [F.col("column_name").asc(), F.col("n").desc(),
+                                      F.col("value").asc()])
+    first = ranked.groupBy("column_name").agg(F.min("__pos").alias("__first"))
+    return (ranked.join(first, "column_name")
+            .withColumn("idx", (F.col("__pos") - F.col("__first")).cast("double"))
+            .drop("__pos", "__first"))
+
+
+def dense_positions(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
+    """Add ``__pos``, the 0-based position of each row in ``order``, computed in parallel.
+
+    Rows are range-partitioned and sorted by ``order`` and checkpointed, so the
+    partitioning is fixed; each partition's row count (one small row per
+    partition) gives its starting offset, and a window per partition numbers
+    its rows.  Ties in ``order`` must not occur.
+    """
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism * 4
+    sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                   .withColumn("__part", F.spark_partition_id()).checkpoint(eager=True))
+    sizes = sorted_rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0)))
+    within = Window.partitionBy("__part").orderBy(*order)
+    numbered = sorted_rows.withColumn("__within", F.row_number().over(within) - 1)
+    return (numbered.join(F.broadcast(offsets.select("__part", "__offset")), "__part")
+            .withColumn("__pos", F.col("__offset") + F.col("__within"))
+            .drop("__part", "__offset", "__within"))
 
 
 def fit_dictionaries(df: DataFrame, cols: Sequence[str],
                      max_values: int = MAX_DICTIONARY_VALUES) -> dict[str, list[str]]:
     """The ordered values of each column's dictionary, collected for the model."""
-    rows = (category_dictionary(df, cols).orderBy("column_name", "idx")
+    # The collected size is checked below, so the ranking window needs no count first.
+    rows = (category_dictionary(df, cols, window_limit=None).orderBy("column_name", "idx")
             .limit(max_values + 1).collect())
     if len(rows) > max_values:
         raise ValueError(
