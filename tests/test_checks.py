@@ -93,3 +93,12 @@ def test_quarantine_failures_in_rule_order(spark):
     got = {r["PassengerId"]: r["f"] for r in flagged.collect()}
     assert got[1] == ["allowed_Survived", "allowed_Sex", "punctuation", "known_title", "range_Age"]
     assert got[2] == []
+
+
+def test_command_line_lists_the_jobs():
+    from tidewise.cli import jobs
+    names = jobs()
+    for name in ("check_allowed", "data_quality_report", "survival_train_report",
+                 "bookings_current_state", "daily_survival_run", "survival_by_deck"):
+        assert name in names
+    assert "preprocess" not in names and "train" not in names
