@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit -m tidewise <job> <data_folder> [--out <folder>] [--show N]
+    python -m tidewise <job> <data_folder> [--out <folder>] [--show N]
+    spark-submit --py-files tidewise.zip tidewise/cli.py <job> <data_folder> [--out <folder>]
 
 With ``--out`` the job's rows are written there as Parquet (overwrite);
 otherwise the first rows are printed.  Job names are those of the functions
@@ -14,8 +15,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import (analysis, bookings, daily, documents, evaluation, export, features, ingest,
-                    quality, survival)
+from tidewise.plans import (analysis, bookings, daily, documents, evaluation, export, features,
+                            ingest, quality, survival)
 
 MODULES = (quality, features, survival, evaluation, ingest, export, bookings, daily, documents,
            analysis)
