@@ -41,8 +41,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_folder")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tidewise-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tidewise-{args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     result = known[args.job](spark, args.data_folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
