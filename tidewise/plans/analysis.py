@@ -46,7 +46,8 @@ def voyage_booking_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sailing: current bookings, berths and their ratio, with the departure port's name.
 
     Bookings are counted in their current state (latest booked_at per
-    BookingId); sailings without bookings are not listed.
+    BookingId); sailings without bookings are not listed; a sailing without
+    berths has a null load factor.
     """
     current = current_state(read_table(spark, data_dir, "bookings"))
     per_voyage = current.groupBy("VoyageId").agg(F.count(F.lit(1)).alias("current_bookings"))
@@ -56,7 +57,7 @@ def voyage_booking_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_voyage.join(voyages, "VoyageId", "left").join(ports, "port_code", "left")
             .select("VoyageId", "ship_name", F.col("port_name").alias("departure_port_name"),
                     "current_bookings", "capacity",
-                    (F.col("current_bookings") / F.col("capacity")).alias("load_factor")))
+                    F.try_divide(F.col("current_bookings"), F.col("capacity")).alias("load_factor")))
 
 
 def survival_by_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
