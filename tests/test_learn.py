@@ -70,6 +70,14 @@ def test_one_feature_fit_is_closed_form(spark, sf001):
     assert got["intercept"]["group_rows"] == n0 and got["sex"]["group_rows"] == n1
     assert abs(got["intercept"]["weight"] - math.log(r0 / (1 - r0))) < 1e-6
     assert abs(got["sex"]["weight"] - (math.log(r1 / (1 - r1)) - math.log(r0 / (1 - r0)))) < 1e-6
+    from pyspark.ml.feature import VectorAssembler
+    other = sorted(stats.items(), key=lambda kv: (-kv[1][0], kv[0]))[1][0]
+    x = rows.select(F.when(F.col("Sex") == other, 1.0).otherwise(0.0).alias("x"),
+                    F.col("Survived").cast("double").alias("label"))
+    fit = learn.fit_logistic(VectorAssembler(inputCols=["x"], outputCol="features").transform(x),
+                             max_iter=100, tol=1e-12, standardization=False)
+    assert abs(fit.intercept - got["intercept"]["weight"]) < 1e-6
+    assert abs(fit.coefficients[0] - got["sex"]["weight"]) < 1e-6
 
 
 def test_per_group_newton_matches_numpy(spark):

@@ -109,14 +109,14 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression on the sex index alone, fitted to convergence with MLlib.
+    """Logistic regression on the sex index alone, solved exactly.
 
-    With one binary input the optimum is closed-form (the group log-odds), which
-    the fit reproduces; when a group's survival rate is 0 or 1 no finite optimum
-    exists and the weights are null.
+    With one binary input the maximum-likelihood fit is closed-form: the
+    intercept is the log-odds of survival in the more frequent group (x = 0)
+    and the weight is the difference of the two groups' log-odds.  The group
+    counts and rates come from one grouped aggregate over the training side;
+    when a rate is 0 or 1 no finite optimum exists and the weights are null.
     """
-    from pyspark.ml.feature import VectorAssembler
-
     m = _manifest(spark, data_dir)
     rows = m.where(F.col("Sex").isin("male", "female")
                    & (key_fraction(PASSENGER.key, survival.SEED) < 1.0 - survival.TEST_SIZE))
@@ -130,14 +130,8 @@ def one_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
         n0 = groups[ordered[0]]["n"] if ordered else 0
         return spark.createDataFrame([("intercept", None, n0), ("sex", None, 0)], schema)
     base, other = ordered
-    rates = [groups[base]["rate"], groups[other]["rate"]]
-    weights = (None, None)
-    if all(0.0 < r < 1.0 for r in rates):
-        x = rows.select(F.when(F.col("Sex") == other, 1.0).otherwise(0.0).alias("x"),
-                        F.col("Survived").cast("double").alias("label"))
-        x = VectorAssembler(inputCols=["x"], outputCol="features").transform(x)
-        fit = learn.fit_logistic(x, max_iter=100, tol=1e-12, standardization=False)
-        weights = (float(fit.intercept), float(fit.coefficients[0]))
+    b0, b1 = learn.log_odds(groups[base]["rate"]), learn.log_odds(groups[other]["rate"])
+    weights = (b0, b1 - b0) if b0 is not None and b1 is not None else (None, None)
     return spark.createDataFrame(
         [("intercept", weights[0], int(groups[base]["n"])),
          ("sex", weights[1], int(groups[other]["n"]))], schema)
