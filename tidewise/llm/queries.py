@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewise.llm import decontaminate, language_id, mixing, simhash, token_store
+from tidewise.llm import (cotraining, decontaminate, html_text, language_id, line_dedup, mixing, passages,
+                          quality_rules, simhash, token_store)
 from tidewise.session import work_dir
 from tidewise.sources.tables import read_table
 
@@ -57,3 +58,31 @@ def token_blocks(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     token_store.write_tokens(read_table(spark, data_dir, "documents"), path, f"{folder}/{TOKENIZER}", END_ID)
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens",
                                                        F.crc32("ids").alias("ids_crc32"))
+
+
+def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines it shares with earlier ones."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 or more words that documents share with earlier ones, small changes included."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def rule_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether the certified rules keep it."""
+    return quality_rules.apply_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is good (labelled of quality and not toxic), for every document."""
+    labels = read_table(spark, data_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double").alias("label"))
+    return cotraining.score_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))

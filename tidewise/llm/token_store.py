@@ -18,6 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -33,8 +34,11 @@ from tidewise.llm.words import slices
 BLOCK_IDS = 1 << 18
 MAX_CACHED = 400_000
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Stretches that a byte-level tokenizer never joins: words with the space before them, other white space.
-PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Latin letters up to U+00FF.
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Stretches that a byte-level tokenizer never joins: a run of letters that ends before an ASCII
+#: character, with the space before it; other text up to white space; other white space.
+PIECE = re.compile(f" ?[{LATIN}]++(?![^\x00-\x7f])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 class Encoder:
@@ -89,9 +93,15 @@ class Encoder:
         return self.ids[0][at], np.diff(np.concatenate([[0], text_ends]))
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that each starts with the pieces seen before."""
+    return Encoder(tokenizer_json)
+
+
 def _blocks(tokenizer_json, end_id: int, id_type: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer_json.value), TaskContext.get().partitionId()
+        encoder, part = _worker_encoder(tokenizer_json.value), TaskContext.get().partitionId()
         keys, ids, counts, first, block = [], [], [], 0, 0
 
         def flush() -> pa.RecordBatch:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: A-Z in lower case, every other byte as it is.
 LOWER_ASCII = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
@@ -19,7 +19,7 @@ LETTERS_AND_DIGITS = bytes(
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that ``column`` holds about 8 MB at most (a longer text stands alone)."""
+    """The batches, cut so that ``column`` holds about 4 MB at most (a longer text stands alone)."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
         start = 0
