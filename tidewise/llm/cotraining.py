@@ -6,20 +6,25 @@ documents, and each view's confident answers become training labels for the
 other. At the end a small model on held-back labels calibrates and weighs the
 two views, and every document is scored.
 
-Fitting uses bounded samples (``LABELLED`` and ``POOL`` documents, chosen by a
-hash of their keys); scoring covers all documents.
+Each view is a set of features that a document has or has not, hashed to a
+fixed number of places, under a logistic model. Fitting uses bounded samples
+(``LABELLED`` and ``POOL`` documents, chosen by a hash of their keys) on the
+driver; scoring covers all documents in one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewise.llm.words import slices, split_words
 from tidewise.session import checkpoint_root
 
 LABELLED = 20_000
@@ -27,43 +32,111 @@ POOL = 20_000
 ROUNDS = 2
 CONFIDENT = 0.97
 PSEUDO_WEIGHT = 0.3
-TOKEN = r"\p{L}+|[^\p{L}\p{N}\s]+"
-VIEWS = ("text", "page")
+PLACES = 1 << 16
 
 
-def view_features(docs: DataFrame) -> DataFrame:
-    """``key`` and a vector for each view; nulls and empty texts have empty vectors."""
-    tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TOKEN), F.lit(0))
-    rows = docs.select("key", tokens.alias("all"), F.coalesce("source", F.lit("")).alias("source"),
-                       F.coalesce("lang", F.lit("")).alias("lang"),
-                       F.log1p(F.coalesce(F.length("text"), F.lit(0))).alias("length"))
-    rows = rows.withColumn("distinct", F.array_distinct("all"))
-    rows = rows.select("key", "source", "lang", "length", "distinct",
-                       F.coalesce(F.try_divide(F.size("distinct"), F.size("all")), F.lit(0.0)).alias("variety"),
-                       F.log1p(F.size("all")).alias("tokens"))
-    rows = HashingTF(inputCol="distinct", outputCol="words", numFeatures=1 << 16, binary=True).transform(rows)
-    rows = VectorAssembler(inputCols=["words", "variety", "tokens"], outputCol="text").transform(rows)
-    rows = FeatureHasher(inputCols=["source", "lang", "length"], outputCol="page", numFeatures=1 << 12).transform(rows)
-    return rows.select("key", *VIEWS)
-
-
-def _classifier(view: str) -> LogisticRegression:
-    return LogisticRegression(featuresCol=view, labelCol="label", weightCol="weight", maxIter=30, regParam=0.003,
-                              rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_p", predictionCol=f"{view}_class")
+@dataclass
+class Features:
+    """Feature places of documents one after another; document i has those from starts[i] to starts[i + 1]."""
+
+    starts: np.ndarray
+    places: np.ndarray
+
+    def take(self, docs: np.ndarray) -> Features:
+        parts = [self.places[self.starts[i]:self.starts[i + 1]] for i in docs]
+        return Features(np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64),
+                        np.concatenate([np.zeros(0, np.int64), *parts]))
+
+    def odds(self, weights: np.ndarray) -> np.ndarray:
+        """Log-odds under a model; the last weight is the constant."""
+        sums = np.concatenate([[0.0], np.cumsum(weights[self.places])])
+        return sums[self.starts[1:]] - sums[self.starts[:-1]] + weights[-1]
+
+
+def _hashed(names: list[str]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(n) % PLACES for n in names], np.int64)
+
+
+def text_view(text: pa.Array) -> Features:
+    """Distinct words and runs of symbols, how varied the words are, and their number in powers of two."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(text.fill_null("")), r"([^\pL\pN\s]+)", r" \1 ")
+    words, rows = split_words(spaced)
+    words = words.dictionary_encode()
+    size = max(1, len(words.dictionary))
+    pairs = np.unique(rows * size + words.indices.to_numpy(zero_copy_only=False))
+    rows_, places = pairs // size, _hashed(words.dictionary.to_pylist())[pairs % size]
+    n, distinct = np.bincount(rows, minlength=len(text)), np.bincount(rows_, minlength=len(text))
+    variety = np.round(10 * distinct / np.maximum(n, 1)).astype(int)
+    length = np.ceil(np.log2(n + 1)).astype(int)
+    extra = _hashed([f"variety {v}" for v in range(11)])[variety], _hashed([f"length {v}" for v in range(65)])[length]
+    every = np.arange(len(text))
+    order = np.argsort(np.concatenate([rows_, every, every]), kind="stable")
+    return Features(np.concatenate([[0], np.cumsum(distinct + 2)]), np.concatenate([places, *extra])[order])
+
+
+def page_view(batch: pa.RecordBatch) -> Features:
+    """Source, language and length (in powers of two) of each document."""
+    chars = pc.utf8_length(batch["text"]).to_pylist()
+    names = [n for s, lang, c in zip(batch["source"].to_pylist(), batch["lang"].to_pylist(), chars)
+             for n in (f"source {s}", f"lang {lang}", f"chars {(c or 0).bit_length()}")]
+    return Features(np.arange(0, len(names) + 1, 3), _hashed(names))
+
+
+def fit_logistic(x: Features, label: np.ndarray, weight: np.ndarray, steps: int = 100, penalty: float = 5e-4) -> np.ndarray:
+    """Weights of a logistic model by full gradient steps, each place at its own pace (Adam)."""
+    w, mean, square = (np.zeros(PLACES + 1) for _ in range(3))
+    doc = np.repeat(np.arange(len(label)), np.diff(x.starts))
+    for step in range(1, steps + 1):
+        error = weight * (1 / (1 + np.exp(-np.clip(x.odds(w), -30, 30))) - label) / weight.sum()
+        slope = np.append(np.bincount(x.places, error[doc], PLACES), error.sum()) + penalty * w
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
+        w -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
+    return w
+
+
+def calibrate(odds: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Weights of the views' log-odds and a constant, by Newton steps with a small penalty."""
+    x, w = np.column_stack([odds, np.ones(len(odds))]), np.zeros(odds.shape[1] + 1)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        w -= np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(len(w)), x.T @ (p - label) + w)
+    return w
 
 
 @dataclass
 class CoTrained:
-    views: dict[str, LogisticRegressionModel]
-    combined: LogisticRegressionModel | None
-
-
-def _scored(rows: DataFrame, views: dict[str, LogisticRegressionModel]) -> DataFrame:
-    """Adds each view's probability (``text_p``, ``page_p``) and both log-odds as ``odds``."""
-    for view, model in views.items():
-        rows = model.transform(rows).drop(f"{view}_class").withColumns({
-            f"{view}_p": vector_to_array(f"{view}_p")[1], f"{view}_odds": vector_to_array(f"{view}_raw")[1]})
-    return VectorAssembler(inputCols=[f"{v}_odds" for v in VIEWS], outputCol="odds").transform(rows)
+    text: np.ndarray
+    page: np.ndarray
+    combined: np.ndarray
+
+    def score(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        odds = np.column_stack([text_view(batch["text"]).odds(self.text), page_view(batch).odds(self.page)])
+        both = odds @ self.combined[:2] + self.combined[2]
+        return tuple(1 / (1 + np.exp(-np.clip(o, -30, 30))) for o in (*odds.T, both))
+
+
+def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        views = [pa.ListArray.from_arrays(pa.array(v.starts, pa.int32()), pa.array(v.places, pa.int32()))
+                 for v in (text_view(batch["text"]), page_view(batch))]
+        yield pa.RecordBatch.from_arrays([batch["label"], *views], ["label", "text", "page"])
+
+
+def co_train(text: Features, page: Features, label: np.ndarray) -> CoTrained:
+    """Fit both views on documents of which some have a label (nan: none); every fifth label is held back."""
+    known = np.flatnonzero(~np.isnan(label))
+    held_back, train, pool = known[::5], known[np.arange(len(known)) % 5 > 0], np.flatnonzero(np.isnan(label))
+    views = [text, page]
+    models = [fit_logistic(v.take(train), label[train], np.ones(len(train))) for v in views]
+    for _ in range(ROUNDS if len(pool) else 0):
+        guesses = [1 / (1 + np.exp(-v.take(pool).odds(m))) for v, m in zip(views, models)]
+        for i, guess in enumerate(guesses[::-1]):
+            sure = (guess >= CONFIDENT) | (guess <= 1 - CONFIDENT)
+            models[i] = fit_logistic(
+                views[i].take(np.concatenate([train, pool[sure]])), np.concatenate([label[train], np.round(guess[sure])]),
+                np.concatenate([np.ones(len(train)), np.full(sure.sum(), PSEUDO_WEIGHT)]))
+    odds = np.column_stack([v.take(held_back).odds(m) for v, m in zip(views, models)])
+    return CoTrained(*models, calibrate(odds, label[held_back]))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
@@ -73,30 +146,22 @@ def fit(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
     """
     checkpoint_root(docs.sparkSession)
     chance = F.xxhash64(F.col("key").cast("string"), F.lit("sample"))
-    keys = docs.select("key").where("key IS NOT NULL").distinct()
-    labelled = keys.join(labels.dropDuplicates(["key"]), "key").orderBy(chance).limit(LABELLED)
-    pool = keys.join(labels, "key", "left_anti").orderBy(chance).limit(POOL)
-    chosen = labelled.unionByName(pool.withColumn("label", F.lit(None).cast("double")))
-    sample = view_features(docs.join(F.broadcast(chosen.select("key")), "key").dropDuplicates(["key"]))
-    sample = (sample.join(chosen, "key").withColumn("fold", F.pmod(F.xxhash64("key"), F.lit(5)))
-              .withColumn("weight", F.lit(1.0)).repartition(16, "key").checkpoint())
-    known = sample.where("label IS NOT NULL")
-    train, held_back, unlabelled = known.where("fold > 0"), known.where("fold = 0"), sample.where("label IS NULL")
-    if train.select("label").distinct().count() < 2:
+    keys, labels = docs.select("key").where("key IS NOT NULL"), labels.groupBy("key").agg(F.min("label").alias("label"))
+    labelled = keys.join(labels, "key").orderBy(chance, "key").limit(LABELLED)
+    pool = keys.join(labels, "key", "left_anti").orderBy(chance, "key").limit(POOL)
+    chosen = labelled.unionByName(pool.withColumn("label", F.lit(None).cast("double"))).distinct().checkpoint()
+    if chosen.dropna().select("label").distinct().count() < 2:
         return None
-    views = {view: _classifier(view).fit(train) for view in VIEWS}
-    for _ in range(ROUNDS):
-        guesses = _scored(unlabelled, views)
-        for view, teacher in zip(VIEWS, VIEWS[::-1]):
-            sure = guesses.where((F.col(f"{teacher}_p") >= CONFIDENT) | (F.col(f"{teacher}_p") <= 1 - CONFIDENT))
-            sure = sure.select("key", *VIEWS, F.round(f"{teacher}_p").alias("label"), "fold",
-                               F.lit(PSEUDO_WEIGHT).alias("weight"))
-            views = views | {view: _classifier(view).fit(train.select(sure.columns).unionByName(sure))}
-    combined = None
-    if held_back.select("label").distinct().count() == 2:
-        combined = LogisticRegression(featuresCol="odds", labelCol="label", probabilityCol="p", maxIter=50,
-                                      regParam=1e-4).fit(_scored(held_back, views).select("odds", "label"))
-    return CoTrained(views, combined)
+    # at most LABELLED + POOL keys
+    rows = (docs.join(F.broadcast(chosen), "key").select("label", "text", "source", "lang", chance.alias("chance"))
+            .orderBy("chance").drop("chance")
+            .mapInArrow(_sample_features, "label double, text array<int>, page array<int>").toArrow())
+    views = []
+    for name in ("text", "page"):
+        lists = rows[name].combine_chunks()
+        views.append(Features(np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64),
+                              lists.flatten().to_numpy().astype(np.int64)))
+    return co_train(*views, rows["label"].to_pandas().to_numpy(float))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -106,20 +171,22 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     ``key``, ``text_score`` and ``page_score`` of the two views, ``score`` of
     both together, and ``kept`` (score of 0.5 or more). ``labels`` has ``key``
     and ``label``: 1 good, 0 not, null ignored. Without labels of both classes
-    all scores are null and every document is kept; with too few held-back
-    labels the score is the text view's.
+    all scores are null and every document is kept.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(source).cast("string").alias("source"),
                        F.col(lang).cast("string").alias("lang"))
-    known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
-    model = fit(rows, known)
+    model = fit(rows, labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna())
     if model is None:
         none = F.lit(None).cast("double")
         return rows.select(F.col("key").alias(key), none.alias("text_score"), none.alias("page_score"),
                            none.alias("score"), F.lit(True).alias("kept"))
-    scored = _scored(view_features(rows), model.views).select("key", "text_p", "page_p", "odds")
-    score = F.col("text_p")
-    if model.combined is not None:
-        scored, score = model.combined.transform(scored), vector_to_array("p")[1]
-    return scored.select(F.col("key").alias(key), F.col("text_p").alias("text_score"),
-                         F.col("page_p").alias("page_score"), score.alias("score"), (score >= 0.5).alias("kept"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([batch["key"], *map(pa.array, shared.value.score(batch))],
+                                             ["key", "text_score", "page_score", "score"])
+
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(run, f"key {kind}, text_score double, page_score double, score double").select(
+        F.col("key").alias(key), "text_score", "page_score", "score", (F.col("score") >= 0.5).alias("kept"))
