@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,11 +89,12 @@ def test_reject_missing_splits_rows(spark):
     assert ok.select(F.col("a")).first()[0] == 1
 
 
-def test_large_dictionary_ranks_match_window_ranks(spark):
-    rows = [(f"v{i % 97}",) for i in range(2000)] + [(f"w{i}",) for i in range(300)] + [(None,)]
-    df = spark.createDataFrame(rows, "v string").withColumn("u", F.concat(F.col("v"), F.lit("x")))
-    small = categories.category_dictionary(df, ["v", "u"])
-    large = categories.category_dictionary(df, ["v", "u"], window_limit=10)
-    key = lambda r: (r["column_name"], r["value"])
-    assert sorted(small.collect(), key=key) == sorted(large.collect(), key=key)
-    assert sorted(r["idx"] for r in small.where("column_name = 'v'").collect()) == [float(i) for i in range(397)]
+def test_dictionary_ranks_follow_counts_then_values(spark):
+    rows = [f"v{i % 97}" for i in range(2000)] + [f"w{i}" for i in range(300)] + [None]
+    df = spark.createDataFrame([(v,) for v in rows], "v string").withColumn("u", F.concat(F.col("v"), F.lit("x")))
+    ranked = categories.category_dictionary(df, ["v", "u"]).orderBy("column_name", "idx").collect()
+    counts = Counter(v for v in rows if v)
+    want = sorted(counts, key=lambda v: (-counts[v], v))
+    assert [(r["value"], r["idx"]) for r in ranked if r["column_name"] == "v"] == [
+        (v, float(i)) for i, v in enumerate(want)]
+    assert categories.fit_dictionaries(df, ["v"]) == {"v": want}

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tidewise.plans import bookings, daily, documents, evaluation, export, survival
+from tidewise.plans import bookings, daily, documents, evaluation, export, quality, survival
 from tidewise.sources.tables import read_table
 
 from test_evaluate import brute_auc
@@ -58,3 +58,31 @@ def test_calibration_rows_cover_held_out(spark, odd):
     auc = evaluation.roc_auc_exact(spark, odd).first()
     assert sum(r["rows"] for r in bands) >= auc["positives"] + auc["negatives"]
     assert all(0 <= r["band"] <= 9 for r in bands)
+
+
+def test_every_sailing_is_summarised(spark, scratch):
+    # made up for the test: one sailing with passengers, one without
+    spark.createDataFrame([(1, 5, 1, 20.0), (2, 5, 0, float("nan")), (3, 5, 1, None)],
+                          "PassengerId bigint, VoyageId bigint, Survived int, Age double").write.parquet(f"{scratch}/manifest.parquet")
+    spark.createDataFrame([(5, "A", " s"), (6, "B", "X")], "VoyageId bigint, ship_name string, departure_port string").write.parquet(
+        f"{scratch}/voyages.parquet")
+    spark.createDataFrame([("S", "South")], "port_code string, port_name string").write.parquet(f"{scratch}/ports.parquet")
+    found = quality.voyage_manifest_summary(spark, scratch)
+    assert found.columns == ["VoyageId", "ship_name", "port_name", "rows", "survivors", "mean_age"]
+    assert sorted(map(tuple, found.collect())) == [(5, "A", "South", 3, 2, 20.0), (6, "B", None, 0, 0, None)]
+
+
+def test_written_formats_read_back_equal(spark, sf001):
+    found = {(r["format"], r["mode"]): (r["rows_read"], r["equal"]) for r in export.table_write_formats(spark, sf001).collect()}
+    n = spark.read.parquet(f"{sf001}/voyages.parquet").count()
+    assert found == {("parquet", "overwrite"): (n, True), ("orc", "overwrite"): (n, True), ("json", "overwrite"): (n, True),
+                     ("parquet", "append"): (2 * n, True), ("parquet", "error"): (None, False)}
+
+
+def test_vector_texts(spark, scratch):
+    # made up for the test
+    spark.createDataFrame([(1, 3, 0.17, None, 2), (2, None, 30.0, 1, 0), (3, 1, None, 0, 0)],
+                          "PassengerId bigint, Pclass int, Age double, SibSp int, Parch int").write.parquet(f"{scratch}/manifest.parquet")
+    found = survival.vector_texts(spark, scratch).orderBy("PassengerId").collect()
+    assert [tuple(r) for r in found] == [(1, "[0.99983,1.7E-4]", "[3.0,0.0,0.17,0.0,2.0,0.0,0.0,0.0]"),
+                                         (2, "[0.97,0.03]", "[0.0,0.0,30.0,1.0,0.0,0.0,0.0,0.0]")]

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from tidewise.sources import uploads
 
 HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
@@ -62,3 +64,11 @@ def test_ingest_splits_typed_and_quarantine(spark):
               for r in uploads.bad_line_counts(sample(spark)).collect()}
     assert counts[("u/a.csv", "empty")] == 1 and counts[("u/a.csv", "repeated_header")] == 1
     assert ("u/b.csv", "empty") not in counts
+
+
+def test_first_last_and_very_long_fields(spark):
+    long = "x" * 100_000
+    lines = [',1,"a"', '1,"b ""c"", d",', f'1,"{long}",2', ",,", '""']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string").select(
+        "i", uploads.split_fields(F.col("t")).alias("f")).orderBy("i").collect()
+    assert [r["f"] for r in rows] == [["", "1", "a"], ["1", 'b "c", d', ""], ["1", long, "2"], ["", "", ""], [""]]

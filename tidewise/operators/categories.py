@@ -4,7 +4,7 @@ A dictionary lists a column's distinct non-null values, most frequent first,
 equal counts by value in binary (code point) order; the value at position i gets
 index i.  Null and values the dictionary lacks share index K, the dictionary
 size.  Fitting is one grouped count (combined map-side); only the distinct
-values, never rows, reach the driver, and their number is checked first.
+values, never rows, reach the driver.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A fitted dictionary is held by the model on the driver; this bounds its size.
-MAX_DICTIONARY_VALUES = 1_000_000
+from ..session import checkpoint_root
 
 
 def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -33,29 +32,13 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-# Up to this many distinct values per dictionary, ranks come from one window
-# partition per column; beyond it, from a range-partitioned sort.
-WINDOW_RANK_LIMIT = 1_000_000
-
-
-def category_dictionary(df: DataFrame, cols: Sequence[str],
-                        window_limit: int | None = WINDOW_RANK_LIMIT) -> DataFrame:
+def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``column_name, value, n, idx``: each column's dictionary with its indexes.
 
-    Ranking runs over distinct values only.  Small dictionaries are ranked by a
-    window per column; a dictionary of more than ``window_limit`` values is
-    ranked by :func:`dense_positions`, so no task holds a whole column.  With
-    ``window_limit`` None the window is used without counting first.
+    Distinct values are ranked by :func:`dense_positions`, so no task holds a whole column.
     """
-    counts = category_counts(df, cols)
-    largest = 0
-    if window_limit is not None:
-        largest = counts.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
-    if window_limit is None or largest <= window_limit:
-        order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-        return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("double"))
-    ranked = dense_positions(counts, [F.col("column_name").asc(), F.col("n").desc(),
-                                      F.col("value").asc()])
+    ranked = dense_positions(category_counts(df, cols), [F.col("column_name").asc(), F.col("n").desc(),
+                                                         F.col("value").asc()])
     first = ranked.groupBy("column_name").agg(F.min("__pos").alias("__first"))
     return (ranked.join(first, "column_name")
             .withColumn("idx", (F.col("__pos") - F.col("__first")).cast("double"))
@@ -71,6 +54,7 @@ def dense_positions(df: DataFrame, order: list, partitions: int | None = None) -
     its rows.  Ties in ``order`` must not occur.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or spark.sparkContext.defaultParallelism * 4
     sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                    .withColumn("__part", F.spark_partition_id()).checkpoint(eager=True))
@@ -84,19 +68,10 @@ def dense_positions(df: DataFrame, order: list, partitions: int | None = None) -
             .drop("__part", "__offset", "__within"))
 
 
-def fit_dictionaries(df: DataFrame, cols: Sequence[str],
-                     max_values: int = MAX_DICTIONARY_VALUES) -> dict[str, list[str]]:
-    """The ordered values of each column's dictionary, collected for the model."""
-    # The collected size is checked below, so the ranking window needs no count first.
-    rows = (category_dictionary(df, cols, window_limit=None).orderBy("column_name", "idx")
-            .limit(max_values + 1).collect())
-    if len(rows) > max_values:
-        raise ValueError(
-            f"category dictionaries of {list(cols)} hold over {max_values} values; "
-            "index such a column by hashing instead"
-        )
+def fit_dictionaries(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """The ordered values of each column's dictionary, collected for the model, which holds them."""
     labels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
+    for r in category_counts(df, cols).orderBy("column_name", F.desc("n"), "value").toLocalIterator():
         labels[r["column_name"]].append(r["value"])
     return labels
 

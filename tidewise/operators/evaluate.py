@@ -62,8 +62,8 @@ def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[st
     pairs = F.col("r.__pos") * (F.col("r.__below") + F.col("b.__below_bucket")
                                 + F.lit(0.5) * F.col("r.__neg"))
     out = joined.groupBy(*[F.col(f"r.{c}").alias(c) for c in g]).agg(
-        F.sum("r.__rows").alias("rows"),
-        F.sum("r.__pos").alias("positives"), F.sum("r.__neg").alias("negatives"),
+        *[F.coalesce(F.sum(f"r.__{c}"), F.lit(0)).alias(name)
+          for c, name in (("rows", "rows"), ("pos", "positives"), ("neg", "negatives"))],
         F.sum(pairs.cast("double")).alias("__pairs"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("__pairs") / (F.col("positives").cast("double") * F.col("negatives")))

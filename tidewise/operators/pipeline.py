@@ -22,7 +22,7 @@ from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembl
 from pyspark.sql import DataFrame
 
 from ..spec import FeatureSpec
-from .categories import MAX_DICTIONARY_VALUES, fit_dictionaries, indexers
+from .categories import fit_dictionaries, indexers
 from .cleaning import fit_means
 
 FILLED = "__filled"
@@ -73,14 +73,13 @@ def check_statement(spec: FeatureSpec) -> str:
     return "SELECT " + ", ".join(cols) + " FROM __THIS__"
 
 
-def fit_preprocessing(df: DataFrame, spec: FeatureSpec, fit_rows: DataFrame | None = None,
-                      max_dictionary_values: int = MAX_DICTIONARY_VALUES) -> PipelineModel:
+def fit_preprocessing(df: DataFrame, spec: FeatureSpec, fit_rows: DataFrame | None = None) -> PipelineModel:
     """Fit fills and dictionaries on ``fit_rows`` (all of ``df`` by default)."""
     fit_rows = df if fit_rows is None else fit_rows
     means = fit_means(fit_rows, spec.mean_fills)
     derive = SQLTransformer(statement=derive_statement(spec, means))
     sources = [filled_name(spec, c) for c in spec.categoricals]
-    labels = fit_dictionaries(derive.transform(fit_rows), sources, max_dictionary_values)
+    labels = fit_dictionaries(derive.transform(fit_rows), sources)
     index = indexers(labels, sources, [spec.index_col(c) for c in spec.categoricals])
     check = SQLTransformer(statement=check_statement(spec))
     assemble = VectorAssembler(inputCols=[f + INPUT for f in spec.features],

@@ -77,13 +77,10 @@ def unseen_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cols = list(PASSENGER.categoricals)
     known = categories.category_counts(_categorical_source(_manifest(spark, data_dir)), cols)
-    sizes = known.groupBy("column_name").agg(F.count(F.lit(1)).cast("double").alias("unseen_index"))
     bookings = _categorical_source(read_table(spark, data_dir, "bookings"))
     seen = categories.category_counts(bookings, cols)
     unseen = seen.join(known.select("column_name", "value"), ["column_name", "value"], "left_anti")
-    return (unseen.join(sizes, "column_name", "left")
-            .select("column_name", "value", F.col("n").alias("booking_rows"),
-                    F.coalesce("unseen_index", F.lit(0.0)).alias("unseen_index")))
+    return unseen.select("column_name", "value", F.col("n").alias("rows"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,9 +161,8 @@ bc AS (
   SELECT 'Sex' AS col, Sex AS value, count(*) AS n FROM b WHERE Sex IS NOT NULL GROUP BY Sex
   UNION ALL SELECT 'Embarked', emb, count(*) FROM b GROUP BY emb
   UNION ALL SELECT 'Title', title, count(*) FROM b WHERE title IS NOT NULL GROUP BY title)
-SELECT bc.col AS column_name, bc.value, CAST(bc.n AS BIGINT) AS booking_rows,
-       coalesce(k.k, 0.0) AS unseen_index
-FROM bc LEFT JOIN k ON k.col = bc.col
+SELECT bc.col AS column_name, bc.value, CAST(bc.n AS BIGINT) AS rows
+FROM bc
 WHERE NOT EXISTS (SELECT 1 FROM dict WHERE dict.col = bc.col AND dict.value = bc.value)
 """
 ASSEMBLE_FEATURES_SQL = survival.PREPROCESSED_SQL + "SELECT PassengerId, features FROM pre"

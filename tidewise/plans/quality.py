@@ -150,24 +150,24 @@ def group_survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def voyage_manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sailing: passenger rows, survivors, mean known age and departure port name.
+    """Per sailing: departure port name, passenger rows, survivors and mean known age.
 
-    The manifest is aggregated per sailing first, so only one row per sailing
-    meets the dimension tables; port codes match after trimming and upper-casing.
+    Sailings without passengers are there with 0 rows. The manifest is
+    aggregated first, so only one row per sailing meets the dimension tables;
+    port codes match after trimming and upper-casing.
     """
-    manifest = _manifest(spark, data_dir)
     age = F.col("Age")
-    per_voyage = manifest.groupBy("VoyageId").agg(
-        F.count(F.lit(1)).alias("passenger_rows"),
+    per_voyage = _manifest(spark, data_dir).groupBy("VoyageId").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("Survived") == 1, 1)).alias("survivors"),
         F.avg(F.when(~F.isnan(age), age)).alias("mean_age"),
     )
     voyages = read_table(spark, data_dir, "voyages").select(
         "VoyageId", "ship_name", F.upper(F.trim("departure_port")).alias("port_code"))
     ports = read_table(spark, data_dir, "ports").select("port_code", "port_name")
-    return (per_voyage.join(voyages, "VoyageId", "left").join(ports, "port_code", "left")
-            .select("VoyageId", "ship_name", F.col("port_name").alias("departure_port_name"),
-                    "passenger_rows", "survivors", "mean_age"))
+    return (voyages.join(per_voyage, "VoyageId", "left").join(ports, "port_code", "left")
+            .select("VoyageId", "ship_name", "port_name", F.coalesce("rows", F.lit(0)).alias("rows"),
+                    F.coalesce("survivors", F.lit(0)).alias("survivors"), "mean_age"))
 
 
 def _rule_sql(table: str, rules: list[tuple[str, str, str]], always: bool = False) -> str:
@@ -273,13 +273,12 @@ REQUIRE_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"WHERE table_name = '{t}' AND column_name = '{c}') AS present"
     for t in ("manifest", "bookings") for c in PASSENGER_COLUMNS)
 VOYAGE_MANIFEST_SUMMARY_SQL = """
-WITH v AS (SELECT VoyageId, CAST(count(*) AS BIGINT) AS passenger_rows,
-                  CAST(count(*) FILTER (WHERE Survived = 1) AS BIGINT) AS survivors,
-                  avg(CASE WHEN NOT isnan(Age) THEN Age END) AS mean_age
-           FROM manifest GROUP BY VoyageId)
-SELECT v.VoyageId, y.ship_name, p.port_name AS departure_port_name, passenger_rows, survivors, mean_age
-FROM v LEFT JOIN voyages y ON y.VoyageId = v.VoyageId
-LEFT JOIN ports p ON p.port_code = upper(trim(y.departure_port))
+SELECT y.VoyageId, y.ship_name, (SELECT port_name FROM ports WHERE port_code = upper(trim(y.departure_port))) AS port_name,
+       CAST(count(m.PassengerId) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE m.Survived = 1) AS BIGINT) AS survivors,
+       avg(CASE WHEN NOT isnan(m.Age) THEN m.Age END) AS mean_age
+FROM voyages y LEFT JOIN manifest m ON m.VoyageId = y.VoyageId
+GROUP BY y.VoyageId, y.ship_name, y.departure_port
 """
 CHECK_SHAPE_SQL = """
 WITH e AS (SELECT * FROM (VALUES

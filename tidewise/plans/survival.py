@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -297,7 +298,15 @@ MANIFEST_PREPROCESS_FIT_ON_TRAIN_SQL = preprocessed_sql("u < 0.8") + (
     "SELECT PassengerId, u >= 0.8 AS held_out, features, label FROM pre")
 
 
-def held_out_probability_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out probability vectors of the fitted model rendered as report text ``[1-p,p]``."""
-    t = train(preprocess(_manifest(spark, data_dir)))
-    return t.held_out.select(PASSENGER.key, vector_to_text("probability").alias("probability"))
+def vector_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A probability pair and a mostly empty feature vector of every passenger of known age, as report text.
+
+    ``prob_text`` holds ``[1-q,q]`` for q = Age / 1000; ``feat_text`` the eight
+    model inputs with only Pclass, Age, SibSp and Parch filled.
+    """
+    q, zero = F.col("Age") / 1000, F.lit(0.0)
+    given = lambda c: F.coalesce(F.col(c).cast("double"), zero)
+    inputs = F.array(given("Pclass"), zero, given("Age"), given("SibSp"), given("Parch"), zero, zero, zero)
+    return _manifest(spark, data_dir).where(F.col("Age").isNotNull()).select(
+        PASSENGER.key, vector_to_text(array_to_vector(F.array(1 - q, q))).alias("prob_text"),
+        vector_to_text(array_to_vector(inputs)).alias("feat_text"))
