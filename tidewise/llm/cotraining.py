@@ -83,15 +83,21 @@ def page_view(batch: pa.RecordBatch) -> Features:
 
 
 def fit_logistic(x: Features, label: np.ndarray, weight: np.ndarray, steps: int = 100, penalty: float = 5e-4) -> np.ndarray:
-    """Weights of a logistic model by full gradient steps, each place at its own pace (Adam)."""
-    w, mean, square = (np.zeros(PLACES + 1) for _ in range(3))
+    """Weights of a logistic model by full gradient steps (Adam).
+
+    Each place counts by how much its share differs between the classes (the
+    log ratio of smoothed shares), so many words without meaning don't outvote a telling one.
+    """
     doc = np.repeat(np.arange(len(label)), np.diff(x.starts))
+    share = [(np.bincount(x.places, w[doc], PLACES) + 1) / (w.sum() + 2) for w in (weight * label, weight * (1 - label))]
+    scale = np.append(np.abs(np.log(share[0] / share[1])), 1.0)
+    w, mean, square = (np.zeros(PLACES + 1) for _ in range(3))
     for step in range(1, steps + 1):
-        error = weight * (1 / (1 + np.exp(-np.clip(x.odds(w), -30, 30))) - label) / weight.sum()
-        slope = np.append(np.bincount(x.places, error[doc], PLACES), error.sum()) + penalty * w
+        error = weight * (1 / (1 + np.exp(-np.clip(x.odds(w * scale), -30, 30))) - label) / weight.sum()
+        slope = scale * np.append(np.bincount(x.places, error[doc], PLACES), error.sum()) + penalty * w
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         w -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
-    return w
+    return w * scale
 
 
 def calibrate(odds: np.ndarray, label: np.ndarray) -> np.ndarray:
