@@ -20,10 +20,7 @@ from tidewise.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; texts that are null or have no letter go."""
-    model = language_id.fit(docs)
-    unknown = language_id.predict(docs, model).where(
-        F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id").distinct()
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    return language_id.drop_undetermined(docs, language_id.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

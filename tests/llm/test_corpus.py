@@ -73,6 +73,9 @@ def test_language_of_odd_rows(spark, odd_docs):
     nothing = language_id.fit(odd_docs.limit(0))
     assert {r["lang_pred"] for r in language_id.predict(odd_docs, nothing).collect()} == {"und"}
     assert language_id.predict(odd_docs.limit(0), model).isEmpty()
+    kept = language_id.drop_undetermined(odd_docs, model)
+    assert kept.columns == odd_docs.columns
+    assert Counter(r["doc_id"] for r in kept.collect()) == {None: 1, 10: 2, 11: 1, 12: 1, 13: 1}
 
 
 # near duplicates
@@ -137,10 +140,22 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert component[8] == component[9] == component[7] == 7 and component[11] == component[10] == 10
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert Counter(r["doc_id"] for r in kept.collect()) == {None: 1, 7: 1, 10: 2, 12: 1, 13: 1}
+    assert Counter(r["doc_id"] for r in kept.collect()) == {None: 1, 7: 1, 10: 1, 12: 1, 13: 1}
     assert simhash.near_duplicates(odd_docs.limit(0)).isEmpty()
 
 
+def test_a_repeated_key_with_another_text_is_its_own_document(spark):
+    texts = [" ".join(random.Random(i).choices(SENTENCES["en"] + SENTENCES["de"], k=80)) for i in range(3)]
+    docs = table(spark, [(1, texts[0], "en", "s"), (2, texts[0], "en", "s"), (2, texts[1], "en", "s"),
+                         (None, texts[1], "en", "s"), (3, texts[2], "en", "s"), (2, texts[2], "en", "s")])
+    assert sorted((r["doc_id"] or 0, texts.index(r["text"]))
+                  for r in simhash.drop_near_duplicates(docs).collect()) == [(0, 1), (1, 0), (2, 2)]
+    benchmark = spark.createDataFrame([("q", texts[0])], "item_id string, text string")
+    assert sorted((r["doc_id"] or 0, texts.index(r["text"]))
+                  for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [
+        (0, 1), (2, 1), (2, 2), (3, 2)]
+
+
 # benchmark passages
 
 def test_fm_index_finds_and_locates_phrases():

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewise.llm.fm_index import FMIndex
+from tidewise.llm.row_ids import row_id
 from tidewise.llm.words import LETTERS_AND_DIGITS, slices, split_words, translated
 
 WINDOW_WORDS = 13
@@ -198,6 +199,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                       text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without contaminated documents; rows with a null key stay."""
-    found = find_passages(docs, benchmark, key, text).where("contaminated").select(key).distinct()
-    return docs.join(found, key, "left_anti").select(docs.columns)
+    """The rows of ``docs`` without contaminated documents; rows that share a key are judged each by its text."""
+    rows = docs.withColumn("_row", row_id(key, text))
+    found = find_passages(rows, benchmark, "_row", text).where("contaminated").select("_row").distinct()
+    return rows.join(found, "_row", "left_anti").select(docs.columns)

@@ -177,3 +177,19 @@ def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: st
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"`{key}` {rows.schema['key'].dataType.simpleString()}, "
                                 "lang_pred string, score double")
+
+
+def drop_undetermined(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language the model can tell, with all their columns.
+
+    Texts that are null or have no letter go, and every text if the model
+    knows no language. Rows are judged where they lie, without a shuffle.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            langs, _ = shared.value.classify(batch[text])
+            yield batch.filter(pa.array([lang != UNDETERMINED for lang in langs], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewise.llm.row_ids import row_id
 from tidewise.session import checkpoint_root
 
 SHARE = 1.5
@@ -130,9 +131,10 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
         share: float = SHARE, weights: tuple[int, ...] = WEIGHTS, repeats: int = REPEATS) -> DataFrame:
     """The mixed documents in the order of their finish times, with the columns of ``docs``.
 
-    A document taken twice is there twice. Rows with a null key are left out.
+    A document taken twice is there twice.
     """
-    plan = schedule(docs, key, text, source, share, weights, repeats)
-    times = plan.groupBy(key).agg(F.first("finish").alias("_finish")).select(
-        key, F.explode("_finish").alias("_finish"))
-    return docs.join(times, key).orderBy("_finish").select(docs.columns)
+    rows = docs.withColumn("_row", row_id(key, text))
+    plan = schedule(rows, "_row", text, source, share, weights, repeats)
+    times = plan.groupBy("_row").agg(F.first("finish").alias("_finish")).select(
+        "_row", F.explode("_finish").alias("_finish"))
+    return rows.join(times, "_row").orderBy("_finish").select(docs.columns)

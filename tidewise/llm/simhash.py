@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewise.llm.bit_trie import connected
 from tidewise.llm.components import connected_components
+from tidewise.llm.row_ids import row_id
 from tidewise.llm.words import LOWER_ASCII, raw_text, slices
 from tidewise.session import checkpoint_root
 
@@ -124,10 +125,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` without those whose key is not the smallest of its component.
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest key.
 
-    Rows with a null key stay, as do rows that repeat a key that stays.
+    A null key comes before all others. Where a key repeats with other texts,
+    each of them is judged by itself; a row repeated whole stays once.
     """
-    others = near_duplicates(docs, key, text, shingle_words, max_distance).where(
-        F.col(key) != F.col("component")).select(key).distinct()
-    return docs.join(others, key, "left_anti").select(docs.columns)
+    rows = docs.withColumn("_row", row_id(key, text))
+    found = near_duplicates(rows, "_row", text, shingle_words, max_distance)
+    first = F.col("_row") == F.col("component")
+    marked = (found.groupBy("_row", "component").agg(F.count("*").alias("_n"))
+              .where(~first | (F.col("_n") > 1)).select("_row", first.alias("_first")).checkpoint())
+    single = rows.join(marked.select("_row"), "_row", "left_anti")
+    repeated = rows.join(marked.where("_first").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).select(docs.columns)
