@@ -1,5 +1,7 @@
 """Whole jobs on the small tables: laws the results must satisfy."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -45,9 +47,12 @@ def test_partitioned_export_keeps_every_report_row(spark, sf001):
     assert sum(r["report_rows"] for r in out) == report.count()
 
 
-def test_daily_run_steps_and_rerun(spark, odd):
+def test_daily_run_steps_and_rerun(spark, odd, caplog):
+    caplog.set_level(logging.INFO, "tidewise")
     steps = {r["step"]: r for r in daily.daily_survival_run(spark, odd).collect()}
     assert [steps[s]["status"] for s in daily.STEPS] == ["ok"] * 4
+    logged = [r.args[0] for r in caplog.records if r.msg.startswith("held-out ROC AUC")]
+    assert len(logged) == 1 and 0.5 < logged[0] <= 1
     assert steps["preprocess"]["output_rows"] <= steps["ingest"]["output_rows"]
     rerun = {r["output_name"]: r["matches_clean_run"] for r in daily.daily_run_rerun(spark, odd).collect()}
     assert set(rerun) == set(daily.OUTPUTS) and all(rerun.values())

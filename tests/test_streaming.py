@@ -42,11 +42,26 @@ def test_hourly_counts_drop_late_versions(spark, scratch):
             booking(4, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=1) - dt.timedelta(seconds=4))]
     land(spark, rows, f"{scratch}/landing/slice_0")
     stream = feed.booking_stream(spark, f"{scratch}/landing/*")
-    run = feed.run_available(feed.start_hourly(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    feed.run_available(feed.start_hourly(stream, f"{scratch}/out", f"{scratch}/ckpt"))
     got = {r["window_start"]: (r["versions"], r["bookings"])
            for r in feed.hourly_counts(spark, f"{scratch}/out").collect()}
     assert got == {T0: (3, 2), T0 + dt.timedelta(hours=1): (1, 1)}
-    assert feed.late_rows([run]) == 1
+    assert feed.late_versions(spark, f"{scratch}/out") == 1
+
+
+def test_a_booking_stamped_ahead_does_not_shut_out_later_versions(spark, scratch):
+    hour, minute = dt.timedelta(hours=1), dt.timedelta(minutes=1)
+    slices = [[booking(1, T0 + 48 * hour, T0), booking(2, T0 - 30 * hour, T0), booking(2, T0 - 30 * hour, T0)],
+              [booking(3, T0 + hour, T0 + 2 * hour)],
+              [booking(4, T0 + hour + minute, T0 + 3 * hour), booking(5, T0 - 40 * hour, T0 + 3 * hour)]]
+    for i, rows in enumerate(slices):
+        land(spark, rows, f"{scratch}/landing/slice_{i}")
+        stream = feed.booking_stream(spark, f"{scratch}/landing/*")
+        feed.run_available(feed.start_hourly(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    got = {r["window_start"]: (r["versions"], r["bookings"])
+           for r in feed.hourly_counts(spark, f"{scratch}/out").collect()}
+    assert got == {T0 + 48 * hour: (1, 1), T0 + hour: (2, 2)}
+    assert feed.late_versions(spark, f"{scratch}/out") == 2
 
 
 def test_scores_merge_keeps_latest_version(spark, scratch, sf001):

@@ -16,7 +16,7 @@ folder.  The model is built in two batch stages:
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -149,6 +149,19 @@ def held_out_auc(t: Trained) -> float | None:
     return row["auc"]
 
 
+def write_report(t: Trained, raw: DataFrame, path: str) -> DataFrame:
+    """Log the held-out ROC AUC and write the held-out report; both use one scoring of the rows."""
+    scored = t.held_out.select(t.prep.spec.key, "label", "p", "prediction", "probability",
+                               "rawPrediction").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        once = replace(t, held_out=scored)
+        log.info("held-out ROC AUC: %s", held_out_auc(once))
+        report(once, raw).write.mode("overwrite").parquet(path)
+    finally:
+        scored.unpersist()
+    return raw.sparkSession.read.parquet(path)
+
+
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "manifest")
 
@@ -191,16 +204,7 @@ def survival_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = train(preprocess(manifest))
     out = work_dir(spark, "survival_train_report")
     save_model(t.model, f"{out}/model")
-    # The held-out scores feed both the AUC and the report: score them once.
-    scored = t.held_out.select(PASSENGER.key, "label", "p", "prediction", "probability",
-                               "rawPrediction").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        t.held_out = scored
-        log.info("held-out ROC AUC: %s", held_out_auc(t))
-        report(t, manifest).write.mode("overwrite").parquet(f"{out}/report")
-    finally:
-        scored.unpersist()
-    return spark.read.parquet(f"{out}/report")
+    return write_report(t, manifest, f"{out}/report")
 
 
 def held_out_positive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,8 @@ BOOKING_SCHEMA = T.StructType([
 VERSION_KEY = ["BookingId", "booked_at"]
 # A version counts in the hourly report only if it arrives within this delay.
 ACCEPTED_DELAY = "INTERVAL 24 HOURS"
-# Watermark delay on booked_at: the accepted delay plus one hour, so with the
-# feed in received_at order no accepted version is ever behind the watermark.
-WATERMARK_DELAY = "25 hours"
+# Watermark delay on received_at, the order of the feed: how far out of order it may land.
+WATERMARK_DELAY = "1 hour"
 
 
 def booking_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -95,27 +94,25 @@ def too_late() -> Column:
 
 
 def hourly_versions(stream: DataFrame) -> DataFrame:
-    """Distinct accepted versions with their UTC hour of booked_at.
+    """Distinct versions with their UTC hour of booked_at, marked ``late`` if over 24 hours late.
 
     Windows are aligned to the epoch, so they are UTC hours whatever the
     session time zone.
 
-    Versions received more than 24 hours after booked_at are dropped and
-    counted in the observed metric ``late.late_rows``; copies are dropped by
-    a dedupe whose state the watermark bounds.
+    Copies are dropped by a dedupe whose state the watermark bounds. The
+    watermark follows received_at, so a booking stamped far ahead does not
+    shut out the versions that arrive after it.
     """
-    observed = stream.observe("late", F.count(F.when(too_late(), 1)).alias("late_rows"))
-    return (observed.where(~too_late())
-            .withWatermark("booked_at", WATERMARK_DELAY)
-            .dropDuplicates(VERSION_KEY)
-            .select("VoyageId", "BookingId",
+    return (stream.withWatermark("received_at", WATERMARK_DELAY)
+            .dropDuplicates([*VERSION_KEY, "received_at"])
+            .select("VoyageId", "BookingId", too_late().alias("late"),
                     F.window("booked_at", "1 hour")["start"].alias("window_start")))
 
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
     """Per micro-batch: versions per (sailing, hour, booking); every later step is a sum."""
     return batch.groupBy("VoyageId", "window_start", "BookingId").agg(
-        F.count(F.lit(1)).alias("versions"))
+        F.count_if(~F.col("late")).alias("versions"), F.count_if("late").alias("late_versions"))
 
 
 def batch_folder_writer(out: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
@@ -144,7 +141,7 @@ def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     Both steps are plain sums and counts, combined map-side, so a sailing-hour
     holding many bookings is spread over tasks rather than held in one state row.
     """
-    partials = spark.read.parquet(out)
+    partials = spark.read.parquet(out).where("versions > 0")
     per_booking = partials.groupBy("VoyageId", "window_start", "BookingId").agg(
         F.sum("versions").alias("versions"))
     return per_booking.groupBy("VoyageId", "window_start").agg(
@@ -152,15 +149,9 @@ def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
         F.count(F.lit(1)).alias("bookings"))
 
 
-def late_rows(queries: list[StreamingQuery]) -> int:
-    """Rows dropped as too late, summed over the micro-batches of the given runs."""
-    total = 0
-    for q in queries:
-        for progress in q.recentProgress:
-            metric = progress.observedMetrics.get("late") if progress.observedMetrics else None
-            if metric is not None:
-                total += int(metric["late_rows"])
-    return total
+def late_versions(spark: SparkSession, out: str) -> int:
+    """Distinct versions left out of the hourly counts as too late, over all runs of the stream."""
+    return spark.read.parquet(out).agg(F.coalesce(F.sum("late_versions"), F.lit(0))).first()[0]
 
 
 def merge_scored_versions(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
