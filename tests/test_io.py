@@ -88,3 +88,11 @@ def test_csv_scan_drops_and_counts_bad_lines(spark, scratch):
     assert [r["a"] for r in got] == [1, 5, 6]
     assert got[0]["b"] == 'x, "q"' and got[1]["b"] is None and math.isnan(got[2]["c"])
     assert observation.get["dropped_lines"] == 3
+
+
+def test_csv_scan_takes_names_and_types_from_the_file(spark, scratch):
+    spark.createDataFrame([("id,name,fare",), ('1,"Lee, Mr. A",7.25',), ("2,,8",)], "value string").coalesce(1).write.text(
+        f"{scratch}/csv")
+    rows, _ = files.csv_scan(spark, f"{scratch}/csv")
+    assert rows.dtypes == [("id", "int"), ("name", "string"), ("fare", "double")]
+    assert sorted(map(tuple, rows.collect())) == [(1, "Lee, Mr. A", 7.25), (2, None, 8.0)]
