@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -302,13 +303,13 @@ def test_pieces_encode_like_whole_texts(tokenizer_file):
     whole = Tokenizer.from_file(tokenizer_file)
     rng = random.Random(8)
     parts = ["a", "don't", "été", " ", "  ", "\n", "\t", "\r\n", "\xa0", " ", "\x85", "\x1c", "​", "12", "!?", "🙂", "'s",
-             "　", "'", "東京"]
-    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
-    ids, sizes = encoder.encode(texts)
+             "　", "'", "東京", "'ll", "ไทย", "\x0b", "\r", "<|", "Ж", "\ufeff", "A.", "ſ"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    ids, sizes = encoder.encode(pa.array(texts))
     want = [whole.encode(t, add_special_tokens=False).ids for t in texts]
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
     marked = ["x  <|endoftext|> y", "z"]
-    assert encoder.encode(marked)[0].tolist() == [i for t in marked for i in whole.encode(t).ids]
+    assert encoder.encode(pa.array(marked))[0].tolist() == [i for t in marked for i in whole.encode(t).ids]
 
 
 def test_token_store_round_trip(spark, scratch, tokenizer_file, monkeypatch):

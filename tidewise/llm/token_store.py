@@ -16,29 +16,64 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewise.llm.elias_fano import EliasFano, encode
-from tidewise.llm.words import slices
+from tidewise.llm.words import raw_text, slices
 
 BLOCK_IDS = 1 << 18
 MAX_CACHED = 400_000
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Latin letters up to U+00FF.
-LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: Stretches that a byte-level tokenizer never joins: a run of letters that ends before an ASCII
-#: character, with the space before it; other text up to white space; other white space.
-PIECE = re.compile(f" ?[{LATIN}]++(?![^\x00-\x7f])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+def _byte_set(*spans: tuple[int, int]) -> np.ndarray:
+    """Which bytes lie in one of the spans, ends included."""
+    found = np.zeros(256, bool)
+    for first, last in spans:
+        found[first:last + 1] = True
+    return found
+
+
+LETTER = _byte_set((0x41, 0x5A), (0x61, 0x7A))
+SPACE, BREAK = _byte_set((0x20, 0x20)), _byte_set((0x09, 0x0A), (0x0D, 0x0D))
+#: ASCII characters that are seen, and first bytes that no white space has (C2, E1, E2 and E3 are left out).
+VISIBLE = _byte_set((0x21, 0x7E), (0xC3, 0xE0), (0xE4, 0xF4))
+
+
+def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Stretches that a byte-level tokenizer never joins, and how many each text has.
+
+    Cuts lie before the last white space ahead of a word, after that white
+    space if it is no plain space, and between an ASCII letter and an ASCII
+    character that is none.
+    """
+    data, offsets = raw_text(texts)
+    codes = np.frombuffer(data, np.uint8)
+    starts = np.zeros(len(codes) + 1, bool)
+    starts[offsets] = True
+    visible, line_break = VISIBLE[codes], BREAK[codes]
+    letter = LETTER[codes]
+    cut = starts.copy()
+    cut[:-2] |= (line_break | SPACE[codes])[:-1] & visible[1:] & ~starts[1:-1]
+    cut[1:-1] |= (line_break[:-1] & visible[1:]) | (letter[:-1] & ~letter[1:] & (codes[1:] < 0x80) & visible[1:])
+    at = np.flatnonzero(cut)
+    found = pa.Array.from_buffers(pa.large_string(), max(0, len(at) - 1), [None, pa.py_buffer(at), pa.py_buffer(data)])
+    return found, np.diff(np.searchsorted(at, offsets))
+
+
+def _joined(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return (np.fromiter(chain.from_iterable(found), np.uint32),
+            np.fromiter(map(len, found), np.int64, len(found)))
 
 
 class Encoder:
@@ -62,35 +97,34 @@ class Encoder:
 
     def _clear(self) -> None:
         self.number: dict[str, int] = {}
-        self.ids, self.starts = [np.zeros(0, np.uint32)], np.zeros(1, np.int64)
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids after one another, and the number of each text."""
-        plain = self.in_pieces and not any(a in t for a in self.added for t in texts)
-        if not plain:
-            found = self._whole(texts)
-            return (np.fromiter((i for ids in found for i in ids), np.uint32),
-                    np.fromiter(map(len, found), np.int64, len(found)))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids after one another, and the number of each text; null counts as empty."""
+        if not self.in_pieces or any(pc.any(pc.match_substring(texts, a)).as_py() for a in self.added):
+            return _joined(self._whole(texts.fill_null("").to_pylist()))
+        flat, sizes = pieces(texts)
+        flat = flat.dictionary_encode()
+        distinct = flat.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.number) > MAX_CACHED:
             self._clear()
-        pieces = [PIECE.findall(t) for t in texts]
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = [p for ps in pieces for p in ps]
-        if new := [p for p in dict.fromkeys(flat) if p not in self.number]:
-            found = self._whole(new)
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            self.ids = [np.concatenate([*self.ids, np.fromiter((i for ids in found for i in ids), np.uint32)])]
-            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
-        number = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
+        number = np.fromiter(map(self.number.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unseen = np.flatnonzero(number < 0)
+        if len(unseen):
+            number[unseen] = range(len(self.number), len(self.number) + len(unseen))
+            new = [distinct[i] for i in unseen]
+            self.number.update(zip(new, number[unseen].tolist()))
+            ids, lengths = _joined(self._whole(new))
+            self.ids = np.concatenate([self.ids, ids])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        number = number[flat.indices.to_numpy()]
         starts, lengths = self.starts[number], self.starts[number + 1] - self.starts[number]
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-        text_ends = np.concatenate([[0], ends])[np.cumsum(sizes)]
-        return self.ids[0][at], np.diff(np.concatenate([[0], text_ends]))
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)
+        return self.ids[at], np.diff(ends[np.concatenate([[0], np.cumsum(sizes)])])
 
 
 @lru_cache(maxsize=1)
@@ -116,7 +150,7 @@ def _blocks(tokenizer_json, end_id: int, id_type: str):
                 ["part", "block", "first_id", "n_ids", "id_bytes", "keys", "ids", "bounds"])
 
         for batch in slices(batches, "text"):
-            found, sizes = encoder.encode(batch["text"].fill_null("").to_pylist())
+            found, sizes = encoder.encode(batch["text"])
             ends = np.cumsum(sizes)
             start = 0
             while start < len(sizes):
