@@ -16,10 +16,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from tidewise.plans import (analysis, bookings, daily, documents, evaluation, export, features,
-                            ingest, quality, survival)
+                            ingest, monitoring, quality, survival)
 
 MODULES = (quality, features, survival, evaluation, ingest, export, bookings, daily, documents,
-           analysis)
+           analysis, monitoring)
 
 
 def jobs() -> dict:
