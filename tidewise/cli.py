@@ -16,10 +16,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from tidewise.plans import (analysis, bookings, daily, documents, evaluation, export, features,
-                            ingest, monitoring, quality, survival)
+                            ingest, monitoring, quality, retraining, survival, untyped)
 
 MODULES = (quality, features, survival, evaluation, ingest, export, bookings, daily, documents,
-           analysis, monitoring)
+           analysis, monitoring, retraining, untyped)
 
 
 def jobs() -> dict:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import work_dir
+from ..session import discard, work_dir
 
 
 def fit_logistic(train: DataFrame, features: str = "features", label: str = "label",
@@ -36,7 +36,9 @@ def fit_logistic(train: DataFrame, features: str = "features", label: str = "lab
         rows.unpersist()
     path = work_dir(train.sparkSession, "classifier")
     fitted.write().overwrite().save(path)
-    return LogisticRegressionModel.load(path)
+    model = LogisticRegressionModel.load(path)
+    discard(train.sparkSession, path)
+    return model
 
 
 def coefficient_table(spark: SparkSession, model: LogisticRegressionModel,

@@ -42,3 +42,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of the job ``name``."""
     return f"{checkpoint_root(spark)}/tidewise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run got from :func:`work_dir` and needs no more."""
+    if not path.startswith(f"{checkpoint_root(spark)}/tidewise/"):
+        raise ValueError(f"{path} is no work folder")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
