@@ -28,9 +28,11 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys with more than one row: ``rows``, ``distinct_versions`` and ``differing``.
 
     ``differing`` lists, in table column order, the columns that take more than
-    one value among the key's rows, null counting as a value.
+    one value among the key's rows, null counting as a value.  Keys are counted
+    first, so only the rows of repeated keys are shuffled whole.
     """
-    versions = distinct_rows(df, "__copies")
+    repeated = df.groupBy(_c(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    versions = distinct_rows(df.join(repeated, _c(key).eqNullSafe(F.col("__key")), "left_semi"), "__copies")
     others = [c for c in df.columns if c != key]
     aggs = [F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_versions")]
     for i, c in enumerate(others):

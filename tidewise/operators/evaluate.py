@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    return [left[c].eqNullSafe(right[c]) for c in cols]
-
-
 def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
                   buckets: int = 4096, bucket_by: str | None = None) -> DataFrame:
     """Exact ROC AUC per group: the share of positive-negative pairs ranked right, ties half.
@@ -23,10 +19,11 @@ def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[st
 
     1. rows collapse to one row per (group, distinct score) with class counts,
        combined map-side;
-    2. scores fall into ``buckets`` value ranges; a window over the small
-       (group, bucket) totals gives the negatives below each bucket;
-    3. a window partitioned by (group, bucket) gives the negatives below each
-       score within its bucket, so a hot group spreads over many tasks.
+    2. scores fall into ``buckets`` value ranges; a window partitioned by
+       (group, bucket) counts the pairs within each bucket, so a hot group
+       spreads over many tasks;
+    3. a window over the small (group, bucket) totals adds the pairs whose
+       negative lies in a lower bucket.
 
     Buckets are cut on ``bucket_by`` (the score itself by default), which must
     lie in [0, 1] and never decrease as the score grows, such as the
@@ -48,23 +45,17 @@ def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[st
                                    F.lit(buckets - 1)))
         .drop("__at")
     )
-    before_bucket = Window.partitionBy(*g).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = (
-        per_score.groupBy(*g, "__b").agg(F.sum("__neg").alias("__bneg"))
-        .withColumn("__below_bucket", F.coalesce(F.sum("__bneg").over(before_bucket), F.lit(0)))
-        .drop("__bneg")
-    )
     before_score = (Window.partitionBy(*g, "__b").orderBy("__s")
                     .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = per_score.withColumn("__below", F.coalesce(F.sum("__neg").over(before_score), F.lit(0)))
-    keys = g + ["__b"]
-    joined = ranked.alias("r").join(per_bucket.alias("b"), _null_safe_on(ranked, per_bucket, keys))
-    pairs = F.col("r.__pos") * (F.col("r.__below") + F.col("b.__below_bucket")
-                                + F.lit(0.5) * F.col("r.__neg"))
-    out = joined.groupBy(*[F.col(f"r.{c}").alias(c) for c in g]).agg(
-        *[F.coalesce(F.sum(f"r.__{c}"), F.lit(0)).alias(name)
+    below = F.coalesce(F.sum("__neg").over(before_score), F.lit(0))
+    within = per_score.withColumn("__pairs", (F.col("__pos") * (below + F.lit(0.5) * F.col("__neg"))).cast("double"))
+    per_bucket = within.groupBy(*g, "__b").agg(*[F.sum(c).alias(c) for c in ("__pos", "__neg", "__rows", "__pairs")])
+    before_bucket = Window.partitionBy(*g).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = F.col("__pairs") + F.col("__pos") * F.coalesce(F.sum("__neg").over(before_bucket), F.lit(0))
+    out = per_bucket.withColumn("__pairs", pairs).groupBy(*g).agg(
+        *[F.coalesce(F.sum(f"__{c}"), F.lit(0)).alias(name)
           for c, name in (("rows", "rows"), ("pos", "positives"), ("neg", "negatives"))],
-        F.sum(pairs.cast("double")).alias("__pairs"))
+        F.sum("__pairs").alias("__pairs"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("__pairs") / (F.col("positives").cast("double") * F.col("negatives")))
     return out.select(*g, "rows", "positives", "negatives", auc.alias("auc"))
