@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tidewise.operators import learn
+from tidewise.operators import evaluate, learn
 from tidewise.operators.grouped_logistic import fit_per_group, score_per_group
 from tidewise.plans import evaluation, survival
 from tidewise.sources.tables import read_table
@@ -98,6 +98,13 @@ def test_per_group_newton_matches_numpy(spark):
     assert scored.where(F.col("p").isNull()).count() == 0
 
 
+def test_models_of_small_sailings_stay_useful(spark, sf001):
+    scored = evaluation.per_voyage_models(spark, sf001)
+    found = evaluate.log_loss(scored.where("label IS NOT NULL"), "p", "label").first()
+    assert scored.where("p IS NULL").isEmpty() and found["rows"] > 50
+    assert found["log_loss"] < 0.69   # a coin flip
+
+
 def test_coefficient_table_order(spark, sf001):
     got = survival.fit_logistic_terms(spark, sf001).collect()
     assert [r["term"] for r in got] == ["intercept", *survival.PASSENGER.features]

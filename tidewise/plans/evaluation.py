@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ..functions.split import key_fraction
 from ..functions.text import array_to_text
 from ..operators import evaluate, learn
+from ..operators.grouped_logistic import fit_per_group, score_per_group
 from ..operators.joins import join_back
 from ..sources.tables import read_table
 from ..spec import PASSENGER, PASSENGER_COLUMNS
@@ -141,18 +142,22 @@ def per_voyage_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One survival model per sailing, each scoring its own sailing's held-out passengers.
 
     Models are fitted on the training side of the keyed split by distributed
-    Newton steps; returns ``VoyageId, PassengerId, label, p`` for held-out rows.
+    Newton steps. They are drawn to the model of all sailings, which a sailing
+    with few passengers stays near and one without training rows uses.
+    Returns ``VoyageId, PassengerId, label, p`` for held-out rows.
     """
-    from ..operators.grouped_logistic import fit_per_group, score_per_group
-
-    manifest = _manifest(spark, data_dir)
-    rows = survival.preprocess(manifest).rows.select(
-        "VoyageId", "PassengerId", "label", vector_to_array("features").alias("features"))
-    u = key_fraction(PASSENGER.key, survival.SEED)
-    train_rows = rows.where(u < 1.0 - survival.TEST_SIZE)
-    held = rows.where(u >= 1.0 - survival.TEST_SIZE)
-    models = fit_per_group(train_rows, "VoyageId")
-    return score_per_group(held, models, "VoyageId").select("VoyageId", "PassengerId", "label", "p")
+    overall = survival.train(survival.preprocess(_manifest(spark, data_dir)))
+    width = len(PASSENGER.features)
+    training = overall.train.select("VoyageId", "label", vector_to_array("features").alias("features"))
+    spread = training.select(*[F.stddev(F.col("features")[i]) for i in range(width)]).first()
+    scale = [s or 1.0 for s in spread]
+    weights = overall.classifier.coefficients.toArray()
+    prior = [overall.classifier.intercept, *(w * s for w, s in zip(weights, scale))]
+    scaled = F.array(*[F.col("features")[i] / s for i, s in enumerate(scale)])
+    models = fit_per_group(training.withColumn("features", scaled), "VoyageId", prior=prior)
+    held = overall.held_out.select("VoyageId", "PassengerId", "label", vector_to_array("features").alias("features"))
+    return score_per_group(held.withColumn("features", scaled), models, "VoyageId", default=prior).select(
+        "VoyageId", "PassengerId", "label", "p")
 
 
 # Equivalent SQL (DuckDB) for the given-model jobs, on the preprocessed manifest.
