@@ -62,6 +62,20 @@ def test_shared_passages_are_found_with_changed_words(spark):
     assert found[102]["end"] - found[102]["start"] >= 75 and 0.9 < found[102]["similarity"] < 1
 
 
+def test_passages_with_a_fifth_of_the_words_changed(spark):
+    rng = random.Random(31)
+    shared, short = sentence(rng, 200).split(), sentence(rng, 55).split()
+    often = [w if i % 5 or i % 50 == 0 else f"other{i}" for i, w in enumerate(shared, 1)]
+    ends = [f"other{i}" if i in (3, 51) else w for i, w in enumerate(short)]
+    around = lambda words: " ".join([sentence(rng, 40), *words, sentence(rng, 30)])
+    rows = [(i, around(words), None, None) for i, words in enumerate([shared, often, short, ends])]
+    found = {r["doc_id"]: r for r in passages.shared_passages(table(spark, rows)).collect()}
+    assert set(found) == {1, 3}
+    assert (found[1]["start"], found[1]["end"], found[1]["other"]) == (40, 240, 0)
+    assert 0.8 < found[1]["similarity"] < 0.83
+    assert (found[3]["start"], found[3]["end"], found[3]["other"]) == (40, 95, 2)
+
+
 def test_best_chain_equals_a_plain_search():
     rng = random.Random(4)
     start = 1 + 2 * passages.GAP_COST * passages.WINDOW

@@ -1,11 +1,11 @@
 """Find passages that documents share, also with words changed, by collinear chaining.
 
-Seeds are hashes of eight words in a row; of every twelve neighbouring ones
-each document keeps the smallest, so two documents that share 19 words in a row
-share a seed. Each seed is matched with its first occurrence in the corpus,
-which keeps the matches in proportion to the text however often a passage
-occurs. The matches of two documents are chained in order, at a cost for the
-words skipped, and each chain is aligned word by word.
+Seeds are hashes of every four words in a row: fifty words of which ten are
+changed still have four equal ones in a row. Each seed is matched with its first
+occurrence in the corpus, which keeps the matches in proportion to the text
+however often a passage occurs. The matches of two documents are chained in
+order, at a cost for the words skipped, and each chain is aligned word by word
+and extended past changed words.
 """
 
 from __future__ import annotations
@@ -22,20 +22,22 @@ from pyspark.sql import functions as F
 from tidewise.llm.words import LOWER_ASCII, slices, split_words, translated
 from tidewise.session import checkpoint_root
 
-SEED_WORDS = 8
-WINDOW = 12
-#: Chained matches are at most so many words apart; gaps cost this much for each skipped word.
+SEED_WORDS = 4
+#: Chained matches are at most so many words apart; gaps cost this much for each skipped word,
+#: and every match makes up for ``WINDOW`` words skipped in both documents.
 MAX_GAP = 40
 GAP_COST = 0.1
+WINDOW = 12
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
-MARGIN = SEED_WORDS + WINDOW
+#: Words beside a chain that its alignment can reach: any shortest passage around a seed.
+MARGIN = MIN_WORDS
 WORD = r"[^\x20\x09-\x0D]+"
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def seeds(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, word number and hash of every kept seed."""
+    """Row, word number and hash of every seed."""
     words, rows = split_words(translated(text, LOWER_ASCII))
     if len(words) < SEED_WORDS:
         return tuple(np.zeros(0, np.int64) for _ in range(3))
@@ -49,15 +51,7 @@ def seeds(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     grams ^= grams >> np.uint64(29)
     grams *= np.uint64(0xBF58476D1CE4E5B9)
     whole = rows[:n] == rows[SEED_WORDS - 1:]
-    # smallest hash of each window; seeds that run over a text's end never win
-    grams[~whole] = np.iinfo(np.uint64).max
-    padded = np.concatenate([np.full(WINDOW - 1, np.iinfo(np.uint64).max), grams,
-                             np.full(WINDOW - 1, np.iinfo(np.uint64).max)]).astype(np.uint64)
-    lowest = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(axis=1)
-    keep = np.zeros(n, bool)
-    for i in range(WINDOW):
-        keep |= grams == lowest[i:i + n]
-    at = np.flatnonzero(keep & whole)
+    at = np.flatnonzero(whole)
     first = np.searchsorted(rows, rows[at])
     return rows[at], at - first, grams[at].view(np.int64)
 
@@ -120,39 +114,106 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for matches in batch["matches"].to_pylist():
             own = chains([(m["y"], m["x"]) for m in matches])
             spans.append([{"b0": c[0][0], "b1": c[-1][0] + SEED_WORDS, "a0": c[0][1], "a1": c[-1][1] + SEED_WORDS}
-                          for c in own
-                          if c[-1][0] - c[0][0] + SEED_WORDS + 2 * MARGIN >= MIN_WORDS])
+                          for c in own])
         yield pa.RecordBatch.from_arrays([batch["b"], batch["a"], pa.array(spans, SPANS)], ["b", "a", "spans"])
 
 
-def align(later: list[str], earlier: list[str], b0: int, b1: int, a0: int, a1: int):
-    """Extend the chained stretches over equal words at both ends, then count words in common.
+def reach(x: list, y: list) -> list[tuple[int, int, int]]:
+    """How far two word lists agree from their start on, past 0, 1, 2, ... changed words.
+
+    Each entry has the words taken from both lists and the equal ones among
+    them, and ends with an equal word. A word can be replaced, added or left
+    out. It ends when a shortest passage's worth of changes more than the equal
+    words allow has been met.
+    """
+    found, front, changes, most = [(0, 0, 0)], {0: (0, 0)}, 0, 0
+    spare = MIN_WORDS * (1 - MIN_SIMILARITY)
+    while front and changes <= spare + most * (1 - MIN_SIMILARITY) / MIN_SIMILARITY:
+        for k, (i, same) in front.items():  # k: words taken from x more than from y
+            start = i
+            while i < len(x) and i - k < len(y) and x[i] == y[i - k]:
+                i += 1
+            if i > start:
+                same += i - start
+                front[k] = i, same
+                if same > most:
+                    most = same
+                    found.append((i, i - k, same))
+        steps: dict[int, tuple[int, int]] = {}
+        for k, (i, same) in front.items():
+            for to, at in ((k, i + 1), (k + 1, i + 1), (k - 1, i)):
+                if at <= len(x) and at - to <= len(y) and (at, same) > steps.get(to, (-1, 0)):
+                    steps[to] = at, same
+        front, changes = steps, changes + 1
+    return found
+
+
+def align(later: list, earlier: list, b0: int, b1: int, a0: int, a1: int) -> list[tuple]:
+    """Passages around a chain: start and end in both word lists, and the share of aligned words.
 
-    Returns start and end in both word lists, and the share of aligned words.
+    The longest equal stretch of the chain is extended at both ends, also past
+    changed words. Of the extensions that make a passage, the one with the most
+    aligned words beyond the others is taken; what it leaves of the chain is
+    aligned in the same way.
     """
-    while b0 and a0 and later[b0 - 1] == earlier[a0 - 1]:
-        b0, a0 = b0 - 1, a0 - 1
-    while b1 < len(later) and a1 < len(earlier) and later[b1] == earlier[a1]:
-        b1, a1 = b1 + 1, a1 + 1
-    x, y = later[b0:b1], earlier[a0:a1]
-    if x == y:
-        return b0, b1, a0, a1, 1.0
-    same = sum(m.size for m in SequenceMatcher(None, x, y, autojunk=False).get_matching_blocks())
-    return b0, b1, a0, a1, same / max(len(x), len(y))
+    found, todo = [], [(b0, b1, a0, a1)]
+    while todo:
+        b0, b1, a0, a1 = todo.pop()
+        if min(b1 - b0, a1 - a0) < SEED_WORDS:
+            continue
+        if later[b0:b1] == earlier[a0:a1]:
+            b, a, n = b0, a0, b1 - b0
+        else:
+            b, a, n = SequenceMatcher(None, later, earlier, autojunk=False).find_longest_match(b0, b1, a0, a1)
+        if n < SEED_WORDS:
+            continue
+        left = np.array(reach(later[:b][::-1], earlier[:a][::-1]))[:, None]
+        right = np.array(reach(later[b + n:], earlier[a + n:]))[None]
+        sizes = left + right + n
+        longer = sizes[..., :2].max(axis=2)
+        passage = (sizes[..., 0] >= MIN_WORDS) & (sizes[..., 2] >= MIN_SIMILARITY * longer)
+        start, end = (b, a), (b + n, a + n)
+        if passage.any():
+            i, j = np.unravel_index(np.where(passage, 2 * sizes[..., 2] - longer, -1).argmax(), passage.shape)
+            start = b - int(left[i, 0, 0]), a - int(left[i, 0, 1])
+            end = b + n + int(right[0, j, 0]), a + n + int(right[0, j, 1])
+            found.append((start[0], end[0], start[1], end[1], float(sizes[i, j, 2] / longer[i, j])))
+        todo += [(b0, start[0], a0, start[1]), (end[0], b1, end[1], a1)]
+    return found
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for r in batch.select(["b0", "b1", "a0", "a1", "later", "earlier"]).to_pylist():
+        for r in batch.select(["b", "a", "b0", "b1", "a0", "a1", "later", "earlier"]).to_pylist():
+            # too few common words for a passage, in whatever order
+            if sum(map(set(r["later"]).__contains__, r["earlier"])) < MIN_SIMILARITY * MIN_WORDS:
+                continue
             b, a = max(0, r["b0"] - MARGIN), max(0, r["a0"] - MARGIN)
-            b0, b1, a0, a1, share = align(r["later"], r["earlier"], r["b0"] - b, r["b1"] - b,
-                                          r["a0"] - a, r["a1"] - a)
-            out.append((b0 + b, b1 + b, a0 + a, a1 + a, share))
-        columns = list(zip(*out)) or [()] * 5
-        yield pa.RecordBatch.from_arrays(
-            [batch["b"], batch["a"], *(pa.array(c, pa.int32()) for c in columns[:4]),
-             pa.array(columns[4], pa.float64())], ["b", "a", "b0", "b1", "a0", "a1", "similarity"])
+            for b0, b1, a0, a1, share in align(r["later"], r["earlier"], r["b0"] - b, r["b1"] - b,
+                                               r["a0"] - a, r["a1"] - a):
+                out.append((r["b"], r["a"], b0 + b, b1 + b, a0 + a, a1 + a, share))
+        columns = list(zip(*out)) or [()] * 7
+        types = [batch.schema.field("b").type, batch.schema.field("a").type, *[pa.int32()] * 4, pa.float64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                         ["b", "a", "b0", "b1", "a0", "a1", "similarity"])
+
+
+FOUND = ["b0", "b1", "a", "a0", "a1", "similarity"]
+
+
+def _longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out passages that lie within a longer one of the same document."""
+    for batch in batches:
+        kept = []
+        for found in batch["found"].to_pylist():
+            own, end = [], -1
+            for r in sorted(found, key=lambda r: (r["b0"], -r["b1"], -r["similarity"], r["a"], r["a0"])):
+                if r["b1"] > end:
+                    own.append(r)
+                    end = r["b1"]
+            kept.append(own)
+        yield pa.RecordBatch.from_arrays([batch["b"], pa.array(kept, batch.schema.field("found").type)], ["b", "found"])
 
 
 def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,6 +249,7 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                .join(rows.withColumnRenamed("key", "a"), "a")
                .select("b", "a", "b0", "b1", "a0", "a1", "later", cut("a0", "a1").alias("earlier"))
                .mapInArrow(_align, f"b {kind}, a {kind}, b0 int, b1 int, a0 int, a1 int, similarity double"))
-    return aligned.where((F.col("b1") - F.col("b0") >= MIN_WORDS) & (F.col("similarity") >= MIN_SIMILARITY)).select(
+    found = aligned.groupBy("b").agg(F.collect_list(F.struct(*FOUND)).alias("found"))
+    return found.mapInArrow(_longest, found.schema).select("b", F.inline("found")).select(
         F.col("b").alias(key), F.col("b0").alias("start"), F.col("b1").alias("end"), F.col("a").alias("other"),
-        F.col("a0").alias("other_start"), F.col("a1").alias("other_end"), "similarity").distinct()
+        F.col("a0").alias("other_start"), F.col("a1").alias("other_end"), "similarity")
