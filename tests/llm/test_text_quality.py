@@ -76,6 +76,16 @@ def test_passages_with_a_fifth_of_the_words_changed(spark):
     assert (found[3]["start"], found[3]["end"], found[3]["other"]) == (40, 95, 2)
 
 
+def test_every_copy_in_a_document_is_found(spark):
+    rng = random.Random(32)
+    shared = sentence(rng, 60)
+    rows = [(1, f"{sentence(rng, 40)} {shared}", None, None),
+            (2, f"{shared} {sentence(rng, 70)} {shared} {shared}", None, None)]
+    found = passages.shared_passages(table(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["start"], r["end"], r["other_start"]) for r in found) == [
+        (2, 0, 60, 40), (2, 130, 190, 40), (2, 190, 250, 40)]
+
+
 def test_best_chain_equals_a_plain_search():
     rng = random.Random(4)
     start = 1 + 2 * passages.GAP_COST * passages.WINDOW

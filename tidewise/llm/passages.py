@@ -65,7 +65,9 @@ def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    """Chains of matches that ascend in both documents, best first, without overlaps.
+    """Chains of matches that ascend in both documents, best first, apart from each other in the first.
+
+    They may overlap in the second, where one place can be the origin of several copies.
 
     A match scores 1, less ``GAP_COST`` for each word skipped since the one
     before it. That cost is a difference of sums of places, so a Fenwick tree
@@ -94,14 +96,25 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
             score.append(1 + 2 * GAP_COST * WINDOW + (gain if linked else 0))
             back.append(m if linked else -1)
             waiting.append(n)
-        at = max(range(len(matches)), key=score.__getitem__)
-        chain = []
-        while at >= 0:
-            chain.append(matches[at])
-            at = back[at]
-        found.append(chain[::-1])
-        (x0, y0), (x1, y1) = chain[-1], chain[0]
-        matches = [(x, y) for x, y in matches if not (x0 <= x <= x1 or y0 <= y <= y1)]
+        # take every chain that is whole beside better ones; what they leave is chained again
+        taken = bytearray(len(matches))
+        for at in sorted(range(len(matches)), key=score.__getitem__, reverse=True):
+            chain = []
+            while at >= 0 and not taken[at]:
+                chain.append(at)
+                at = back[at]
+            if at >= 0 or not chain:
+                continue
+            first, last = chain[-1], chain[0]
+            while first and matches[first - 1][0] == matches[first][0]:
+                first -= 1
+            while last + 1 < len(matches) and matches[last + 1][0] == matches[last][0]:
+                last += 1
+            if any(taken[first:last + 1]):
+                continue
+            taken[first:last + 1] = b"\1" * (last + 1 - first)
+            found.append([matches[n] for n in reversed(chain)])
+        matches = [m for n, m in enumerate(matches) if not taken[n]]
     return found
 
 
