@@ -86,6 +86,15 @@ def test_every_copy_in_a_document_is_found(spark):
         (2, 0, 60, 40), (2, 130, 190, 40), (2, 190, 250, 40)]
 
 
+def test_a_passage_of_common_phrases_is_found(spark):
+    rng = random.Random(33)
+    phrases = [sentence(rng, 40) for _ in range(3)]
+    around = lambda text: f"{sentence(rng, 40)} {text} {sentence(rng, 30)}"
+    rows = [(i, around(text), None, None) for i, text in enumerate([*phrases, " ".join(phrases), " ".join(phrases)], 1)]
+    found = passages.shared_passages(table(spark, rows)).collect()
+    assert [(r["doc_id"], r["start"], r["end"], r["other"]) for r in found] == [(5, 40, 160, 4)]
+
+
 def test_best_chain_equals_a_plain_search():
     rng = random.Random(4)
     start = 1 + 2 * passages.GAP_COST * passages.WINDOW

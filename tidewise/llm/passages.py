@@ -2,8 +2,10 @@
 
 Seeds are hashes of every four words in a row: fifty words of which ten are
 changed still have four equal ones in a row. Each seed is matched with its first
-occurrence in the corpus, which keeps the matches in proportion to the text
-however often a passage occurs. The matches of two documents are chained in
+occurrence in the corpus and with the previous document that also has the seed
+after it, so that a run of common phrases still leads to the document that holds
+them together. This keeps the matches in proportion to the text however often a
+passage occurs. The matches of two documents are chained in
 order, at a cost for the words skipped, and each chain is aligned word by word
 and extended past changed words.
 """
@@ -16,7 +18,7 @@ from difflib import SequenceMatcher
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewise.llm.words import LOWER_ASCII, slices, split_words, translated
@@ -32,7 +34,6 @@ MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 #: Words beside a chain that its alignment can reach: any shortest passage around a seed.
 MARGIN = MIN_WORDS
-WORD = r"[^\x20\x09-\x0D]+"
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -59,9 +60,10 @@ def seeds(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         rows, place, seed = seeds(batch["text"])
+        after = np.append(np.where(rows[1:] == rows[:-1], seed[1:], 0), 0)[:len(seed)].astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch["key"].take(pa.array(rows)), pa.array(place.astype(np.int32)), pa.array(seed)],
-            ["key", "place", "seed"])
+            [batch["key"].take(pa.array(rows)), pa.array(place.astype(np.int32)), pa.array(seed), pa.array(after)],
+            ["key", "place", "seed", "after"])
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -131,6 +133,19 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["b"], batch["a"], pa.array(spans, SPANS)], ["b", "a", "spans"])
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for n in range(batch.num_rows):
+            words = batch["text"][n].as_py().encode().translate(LOWER_ASCII).split()
+            cuts = batch["cuts"][n].values
+            for at in range(0, len(cuts), 1000):
+                some = cuts[at:at + 1000]
+                ends = zip(some.field("start").to_pylist(), some.field("end").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [some.field("span"), pa.array([b" ".join(words[max(0, i - MARGIN):j + MARGIN]) for i, j in ends],
+                                                  pa.binary())], ["span", "words"])
+
+
 def reach(x: list, y: list) -> list[tuple[int, int, int]]:
     """How far two word lists agree from their start on, past 0, 1, 2, ... changed words.
 
@@ -199,6 +214,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for r in batch.select(["b", "a", "b0", "b1", "a0", "a1", "later", "earlier"]).to_pylist():
+            r["later"], r["earlier"] = r["later"].split(), r["earlier"].split()
             # too few common words for a passage, in whatever order
             if sum(map(set(r["later"]).__contains__, r["earlier"])) < MIN_SIMILARITY * MIN_WORDS:
                 continue
@@ -242,25 +258,32 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(
         "key IS NOT NULL AND text IS NOT NULL")
     kind = rows.schema["key"].dataType.simpleString()
-    found = rows.mapInArrow(_find_seeds, f"key {kind}, place int, seed bigint").repartition("seed")
-    first = found.groupBy("seed").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("at")).where(
-        "n > 1")
-    matches = (found.join(first, "seed").where("at.key < key")
+    found = rows.mapInArrow(_find_seeds, f"key {kind}, place int, seed bigint, after int").repartition("seed")
+    at = F.struct("key", "place")
+    first = found.groupBy("seed").agg(F.count("*").alias("n"), F.min(at).alias("first")).where("n > 1")
+    together = Window.partitionBy("seed", "after").orderBy("key", "place")
+    so_far = together.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = (found.join(first, "seed").withColumn("before", F.lag(at).over(together))
+              # later occurrences in one document keep the link of its first
+              .withColumn("previous", F.last(F.when(F.col("before.key") < F.col("key"), F.col("before")), True).over(so_far))
+              .select("key", "place", F.explode(F.array_distinct(F.array("first", "previous"))).alias("at")))
+    matches = (linked.where("at.key < key")
                .groupBy(F.col("key").alias("b"), F.col("at.key").alias("a"))
                .agg(F.collect_list(F.struct(F.col("at.place").alias("x"), F.col("place").alias("y")))
                     .alias("matches")))
     spans = (matches.mapInArrow(_chain, f"b {kind}, a {kind}, spans array<struct<b0:int,b1:int,a0:int,a1:int>>")
              .select("b", "a", F.inline("spans")).checkpoint())
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
+    ends = F.struct("b", "a", "b0", "b1", "a0", "a1")
 
-    def cut(start: str, end: str):
-        begin = F.greatest(F.col(start) - MARGIN, F.lit(0))
-        return F.slice(words, begin + 1, F.col(end) - begin + MARGIN)
+    def cut(side: str, name: str) -> DataFrame:
+        """The words around every chain in one of its documents, whose text is split once."""
+        own = spans.groupBy(F.col(side).alias("key")).agg(F.collect_list(
+            F.struct(ends.alias("span"), F.col(f"{side}0").alias("start"), F.col(f"{side}1").alias("end"))).alias("cuts"))
+        return own.join(rows, "key").select("text", "cuts").mapInArrow(
+            _cut, f"span struct<b:{kind},a:{kind},b0:int,b1:int,a0:int,a1:int>, words binary").select(
+            "span.*", F.col("words").alias(name))
 
-    aligned = (spans.join(rows.withColumnRenamed("key", "b"), "b")
-               .select("b", "a", "b0", "b1", "a0", "a1", cut("b0", "b1").alias("later"))
-               .join(rows.withColumnRenamed("key", "a"), "a")
-               .select("b", "a", "b0", "b1", "a0", "a1", "later", cut("a0", "a1").alias("earlier"))
+    aligned = (cut("b", "later").join(cut("a", "earlier"), ["b", "a", "b0", "b1", "a0", "a1"])
                .mapInArrow(_align, f"b {kind}, a {kind}, b0 int, b1 int, a0 int, a1 int, similarity double"))
     found = aligned.groupBy("b").agg(F.collect_list(F.struct(*FOUND)).alias("found"))
     return found.mapInArrow(_longest, found.schema).select("b", F.inline("found")).select(
