@@ -136,6 +136,14 @@ def test_measures_and_cutoffs(spark):
     assert all(found[i]["kept"] for i in range(2500)) and not any(found[3000 + i]["kept"] for i in range(60))
 
 
+def test_small_strata_get_cutoffs(spark):
+    rows = [(lang, i < 300, 0.0 if i < 300 else 0.15, 0.0, 0.0, 5.0) for lang in ("de", "en", "es", "fr") for i in range(330)]
+    rows += [("it", i < 200, 0.0 if i < 200 else 0.15, 0.0, 0.0, 5.0) for i in range(230)]
+    holdout = spark.createDataFrame(rows, ["stratum", "clean", *quality_rules.CUTOFFS])
+    found = {r["stratum"]: r["symbol_share"] for r in quality_rules.certified_cutoffs(holdout).collect()}
+    assert found == dict.fromkeys(("de", "en", "es", "fr"), 0.1)
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 10), (3, 400), (0, 3000), (9, 3000), (14, 3000), (400, 100_000), (3, 10)]
     rows = spark.createDataFrame(cases, "k bigint, n bigint").select(

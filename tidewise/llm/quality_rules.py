@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs are certified to spare clean documents.
 
 A rule rejects documents whose measure exceeds a cutoff. Cutoffs are chosen for
-each stratum on labelled documents: a cutoff is certified when so few clean
-ones exceed it that, at the exact binomial probability, its true share of false
-rejections is below the rule's part of the allowed risk. The error probability
-is divided by the number of all tests (Bonferroni), so every certified cutoff
-holds at once. Of the certified cutoffs the one that rejects the most low
-quality documents beyond clean ones is used; a stratum without one rejects
-nothing.
+each stratum on labelled documents, as sets of one cutoff for every rule: a set is
+certified when so few clean documents exceed any of its cutoffs that, at the exact
+binomial probability, its true share of false rejections is below the allowed
+risk. The sets are tested in a fixed order, loosest first, up to the first that
+fails, so each test may use the stratum's whole error probability and every
+certified set holds at once. Of these the one that rejects the most low quality
+documents beyond clean ones is used; a stratum without one rejects nothing.
 
 Everything runs as DataFrame expressions.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewise.session import checkpoint_root
@@ -104,21 +104,24 @@ def _with_shares(measured: DataFrame) -> DataFrame:
 
 
 def certified_cutoffs(holdout: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """A column for each rule with its cutoff (null: none certified), by ``stratum``.
+    """A column for each rule with its cutoff, by ``stratum``; strata without a certified set are left out.
 
     ``holdout`` has ``stratum``, ``clean`` and the rules' measures.
     """
-    rules = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"),
-                                         (F.col(rule) > c).alias("out"))
-                                for rule, cutoffs in CUTOFFS.items() for c in cutoffs)))
-    tests = holdout.select("stratum", "clean", rules.alias("t")).groupBy("stratum", "t.rule", "t.cutoff").agg(
-        F.count_if("clean").alias("n"), F.count_if(F.col("clean") & F.col("t.out")).alias("k"),
-        F.count_if(~F.col("clean") & F.col("t.out")).alias("caught"))
+    steps = range(max(map(len, CUTOFFS.values())))
+    sets = [{rule: cutoffs[min(i, len(cutoffs) - 1)] for rule, cutoffs in CUTOFFS.items()} for i in steps]
+    out = F.posexplode(F.array(*(F.greatest(*(F.col(rule) > c for rule, c in s.items())) for s in sets)))
+    tests = holdout.select("stratum", "clean", out.alias("step", "out")).groupBy("stratum", "step").agg(
+        F.count_if("clean").alias("n"), F.count_if(F.col("clean") & F.col("out")).alias("k"),
+        F.count_if(~F.col("clean") & F.col("out")).alias("caught"))
     strata = holdout.agg(F.count_distinct(F.coalesce(F.concat(F.lit("="), "stratum"), F.lit("")))).first()[0]
-    level = error / max(1, strata * sum(map(len, CUTOFFS.values())))
-    certified = tests.where(binomial_tail(F.col("k"), F.col("n"), risk / len(CUTOFFS)) <= level)
-    best = F.max_by("cutoff", F.struct(F.col("caught") - F.col("k"), "cutoff"))
-    return certified.groupBy("stratum").pivot("rule", list(CUTOFFS)).agg(best)
+    passed = binomial_tail(F.col("k"), F.col("n"), risk) <= error / max(1, strata)
+    failed = F.min(F.when(~passed, F.col("step"))).over(Window.partitionBy("stratum"))
+    certified = tests.withColumn("failed", failed).where("failed IS NULL OR step < failed")
+    best = certified.groupBy("stratum").agg(
+        F.max_by("step", F.struct(F.col("caught") - F.col("k"), -F.col("step"))).alias("step"))
+    return best.select("stratum", *(F.get(F.array(*(F.lit(s[rule]) for s in sets)), F.col("step")).alias(rule)
+                                    for rule in CUTOFFS))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
