@@ -260,7 +260,9 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     kind = rows.schema["key"].dataType.simpleString()
     found = rows.mapInArrow(_find_seeds, f"key {kind}, place int, seed bigint, after int").repartition("seed")
     at = F.struct("key", "place")
-    first = found.groupBy("seed").agg(F.count("*").alias("n"), F.min(at).alias("first")).where("n > 1")
+    # reads every column, so that the join below uses the same shuffle again
+    first = (found.groupBy("seed").agg(F.count("*").alias("n"), F.min(F.struct("key", "place", "after")).alias("first"))
+             .where("n > 1").select("seed", F.struct("first.key", "first.place").alias("first")))
     together = Window.partitionBy("seed", "after").orderBy("key", "place")
     so_far = together.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     linked = (found.join(first, "seed").withColumn("before", F.lag(at).over(together))
