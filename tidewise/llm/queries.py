@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewise.llm import (cotraining, decontaminate, html_text, language_id, line_dedup, mixing, passages,
-                          quality_rules, simhash, token_store)
+from tidewise.llm import (byte_tokens, cotraining, decontaminate, html_text, language_id, line_dedup, mixing,
+                          passages, quality_rules, simhash, source_divergence, token_alignment, token_store)
 from tidewise.session import work_dir
 from tidewise.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 
 
@@ -86,3 +88,27 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How byte-level and sentencepiece tokens of every document line up, with a hash of the groups."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(read_table(spark, data_dir, "documents"), f"{folder}/{TOKENIZER}",
+                                  f"{folder}/{PIECE_MODEL}")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def byte_token_hashes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document by the ranks of a many-language vocabulary, decode it, and hash ids and bytes."""
+    rank_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}"
+    tokens = byte_tokens.encode(read_table(spark, data_dir, "documents"), rank_file)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return byte_tokens.decode(tokens, rank_file).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of a language's sources lies apart, and the terms each source favours."""
+    return source_divergence.divergence(read_table(spark, data_dir, "documents"))
