@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -66,12 +67,19 @@ def plain_alignment(text, a, b, alphabet):
     return list(zip(*sides))
 
 
-def test_common_values_are_the_intersection():
+def test_common_ends_are_the_intersection():
     rng = random.Random(1)
     for _ in range(300):
-        left, right = (sorted(rng.sample(range(200), rng.randrange(60 if k else 190))) for k in (0, 1))
-        here, there = token_alignment.common_values(left, right)
-        assert [left[i] for i in here] == [right[j] for j in there] == sorted(set(left) & set(right))
+        sides, at = ([], []), 0
+        for _ in range(rng.randrange(1, 5)):
+            size = rng.randrange(1, 100)
+            for side in sides:
+                side.append([at + e for e in sorted(rng.sample(range(1, size), rng.randrange(size)))] + [at + size])
+            at += size
+        (left, left_starts), (right, right_starts) = (
+            (np.array(sum(side, [])), np.array([0, *accumulate(map(len, side))])) for side in sides)
+        here, there = token_alignment.common_ends(left, left_starts, right, right_starts)
+        assert left[here].tolist() == right[there].tolist() == sorted({*left.tolist()} & {*right.tolist()})
 
 
 def test_alignment_equals_whole_texts(spark, tokenizers):

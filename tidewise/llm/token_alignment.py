@@ -14,7 +14,6 @@ encoded and aligned once per worker.
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, repeat
@@ -30,32 +29,48 @@ from pyspark.sql import functions as F
 from tidewise.llm.token_store import VISIBLE, Encoder
 from tidewise.llm.words import raw_text, slices
 
-MAX_CACHED_BYTES = 16 << 20
+MAX_CACHED, MAX_CACHED_BYTES = 200_000, 16 << 20
 COLUMNS = ("n_a", "n_b", "n_groups", "n_links")
 
 
-def common_values(left: list[int], right: list[int]) -> tuple[list[int], list[int]]:
-    """Places in two ascending lists that hold the same value.
+def gallop(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first place of each value in the ascending ``ends`` that holds it or more, from ``starts`` on.
 
-    Each value of the shorter list is looked for in the longer one from where
-    the last search ended: in steps that double until they pass it, then by
-    binary search within the last step.
+    All values are looked for together: in steps that double until they reach
+    the value, then by binary search within the last step. No value may exceed
+    the last end.
+    """
+    low, high = starts.copy(), starts.copy()
+    left = np.flatnonzero(ends[starts] < values)
+    step = 1
+    while len(left):
+        high[left] = np.minimum(low[left] + step, len(ends) - 1)
+        left = left[ends[high[left]] < values[left]]
+        low[left] = high[left]
+        step *= 2
+    left = np.flatnonzero(high - low > 1)
+    while len(left):
+        middle = (low[left] + high[left]) // 2
+        below = ends[middle] < values[left]
+        low[left[below]], high[left[~below]] = middle[below], middle[~below]
+        left = left[high[left] - low[left] > 1]
+    return high
+
+
+def common_ends(left: np.ndarray, left_starts: np.ndarray, right: np.ndarray, right_starts: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal values in two ascending lists of token ends, both cut into the same segments.
+
+    ``left_starts`` and ``right_starts`` are the first places of each segment,
+    and the lists' lengths. The values of the shorter list are looked for in
+    the longer one, each from the start of its segment.
     """
     if len(left) > len(right):
-        there, here = common_values(right, left)
+        there, here = common_ends(right, right_starts, left, left_starts)
         return here, there
-    here, there, low, size = [], [], 0, len(right)
-    for i, value in enumerate(left):
-        step = 1
-        while low + step < size and right[low + step] < value:
-            low += step
-            step *= 2
-        low = bisect_left(right, value, low, min(size, low + step + 1))
-        if low == size:
-            break
-        if right[low] == value:
-            here.append(i), there.append(low)
-    return here, there
+    place = gallop(left, np.repeat(right_starts[:-1], np.diff(left_starts)), right)
+    here = np.flatnonzero(right[place] == left)
+    return here, place[here]
 
 
 def _after_space(texts: pa.Array) -> pa.Array:
@@ -97,6 +112,18 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    """Where stretches of these sizes start after one another, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _cut(parts: pa.Array, starts: np.ndarray) -> pa.Array:
+    """The parts (large strings or binaries) joined within each stretch."""
+    offsets = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1)
+    return pa.Array.from_buffers(parts.type, len(starts) - 1,
+                                 [None, pa.py_buffer(np.ascontiguousarray(offsets[starts])), parts.buffers()[2]])
+
+
 class Aligner:
     """Aligns segments, keeping what it found for those it has seen."""
 
@@ -104,12 +131,16 @@ class Aligner:
         self.a = Encoder(json.dumps(json.loads(tokenizer_json) | {"added_tokens": []}))
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         alphabet = _byte_alphabet()
-        vocabulary = self.a.tokenizer.get_vocab()
-        self.a_bytes = dict.fromkeys(vocabulary.values(), b"") | {
-            i: bytes(alphabet[c] for c in entry) for entry, i in vocabulary.items() if alphabet.keys() >= set(entry)}
+        a_bytes = [b""] * self.a.tokenizer.get_vocab_size()
+        for entry, i in self.a.tokenizer.get_vocab().items():
+            a_bytes[i] = bytes(alphabet.get(c, 0) for c in entry)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode()
-                        for i, n in enumerate(names)]
+        b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode()
+                   for i, n in enumerate(names)]
+        self.a_bytes, self.b_bytes = pa.array(a_bytes, pa.large_binary()), pa.array(b_bytes, pa.large_binary())
+        #: Each id as text before a token of its group, before those of B, before the next group, and at the end.
+        self.digits = pa.array([f"{i}{after}" for i in range(max(len(a_bytes), len(b_bytes)))
+                                for after in (",", "|", ";", "")], pa.large_string())
         self.space = self.b.piece_to_id("▁")
         #: False where a token may reach over the start of a segment; texts are then aligned whole.
         self.in_segments = self.a.in_pieces and not any("▁" in n.lstrip("▁") for n in names)
@@ -123,35 +154,43 @@ class Aligner:
         self.groups = pa.array([], pa.string())
         self.links, self.link_starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> tuple[bool, str, list[int]]:
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != text or b"".join(b_parts) != text:
-            return False, "", []
-        a_last, b_last = common_values(np.cumsum([*map(len, a_parts)]).tolist(),
-                                       np.cumsum([*map(len, b_parts)]).tolist())
-        groups, i, j = [], 0, 0
-        for k, m in zip(a_last, b_last):
-            groups.append(f"{','.join(map(str, a[i:k + 1]))}|{','.join(map(str, b[j:m + 1]))}")
-            i, j = k + 1, m + 1
-        return True, ";".join(groups), [a[k] << 32 | b[m] for k, m in zip(a_last, b_last)]
-
     def _learn(self, new: list[str]) -> None:
-        flat, sizes = self.a.encode(pa.array(new, pa.large_string()))
-        ends = np.cumsum(sizes)
-        a = [ids.tolist() for ids in np.split(flat, ends[:-1])]
-        b = self.b.encode([s[1:] for s in new], num_threads=1)  # the model adds the first space itself
-        b = [ids if len(s) > 1 else [self.space] for s, ids in zip(new, b)]
-        found = [self._align(s.encode(), x, y) for s, x, y in zip(new, a, b)]
-        links = [f[2] for f in found]
-        n_links = np.fromiter(map(len, links), np.int64, len(links))
-        counts = np.column_stack([sizes, [*map(len, b)], n_links, n_links]).astype(np.int64)
-        self.valid = np.concatenate([self.valid, [f[0] for f in found]])
-        self.counts = np.concatenate([self.counts, counts])
-        self.groups = pa.concat_arrays([self.groups, pa.array([f[1] for f in found], pa.string())])
-        self.links = np.concatenate([self.links, np.fromiter(chain.from_iterable(links), np.int64)])
-        self.link_starts = np.concatenate([self.link_starts, self.link_starts[-1] + np.cumsum(n_links)])
+        texts = pa.array(new, pa.large_string())
+        b_ids = self.b.encode([s[1:] for s in new], num_threads=1)  # the model adds the first space itself
+        b_ids = [ids if len(s) > 1 else [self.space] for s, ids in zip(new, b_ids)]
+        a, a_sizes = self.a.encode(texts)
+        b, b_sizes = (np.fromiter(chain.from_iterable(b_ids), np.int64),
+                      np.fromiter(map(len, b_ids), np.int64, len(b_ids)))
+        valid = np.ones(len(new), bool)
+        for table, ids, sizes in ((self.a_bytes, a, a_sizes), (self.b_bytes, b, b_sizes)):
+            same = pc.equal(_cut(table.take(pa.array(ids)), _starts(sizes)), texts.cast(pa.large_binary()))
+            valid &= same.to_numpy(zero_copy_only=False)
+        a, b = a[np.repeat(valid, a_sizes)].astype(np.int64), b[np.repeat(valid, b_sizes)]
+        a_starts, b_starts = _starts(a_sizes * valid), _starts(b_sizes * valid)
+        ends = [np.cumsum(pc.binary_length(table).to_numpy()[ids])
+                for table, ids in ((self.a_bytes, a), (self.b_bytes, b))]
+        a_last, b_last = common_ends(ends[0], a_starts, ends[1], b_starts)
+        link_starts = np.searchsorted(a_last, a_starts)
+        n_links = np.diff(link_starts)
+        self.valid = np.concatenate([self.valid, valid])
+        self.counts = np.concatenate([self.counts, np.column_stack(
+            [np.diff(a_starts), np.diff(b_starts), n_links, n_links])])
+        self.groups = pa.concat_arrays([self.groups, self._group_texts(a, a_starts, a_last, b, b_starts, b_last)])
+        self.links = np.concatenate([self.links, a[a_last] << 32 | b[b_last]])
+        self.link_starts = np.concatenate([self.link_starts, self.link_starts[-1] + link_starts[1:]])
         self.held += sum(map(len, new))
 
+    def _group_texts(self, a, a_starts, a_last, b, b_starts, b_last) -> pa.Array:
+        """The groups of each segment as text: every id goes to its place, followed by its separator."""
+        a_after, b_after = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_after[a_last], b_after[b_last] = 1, 2
+        b_after[b_starts[1:][np.diff(b_starts) > 0] - 1] = 3
+        parts = np.zeros(len(a) + len(b), np.int64)
+        a_sizes, b_sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        parts[np.arange(len(a)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = 4 * a + a_after
+        parts[np.arange(len(b)) + np.repeat(a_last + 1, b_sizes)] = 4 * b + b_after
+        return _cut(self.digits.take(pa.array(parts)), a_starts + b_starts).cast(pa.string())
+
     def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of each segment of the texts that can be aligned, and where each text starts among them.
 
@@ -164,7 +203,7 @@ class Aligner:
             flat, sizes = _after_space(texts), np.ones(len(texts), np.int64)
         flat = flat.dictionary_encode()
         distinct = flat.dictionary.to_pylist()
-        if self.held > MAX_CACHED_BYTES:
+        if len(self.number) > MAX_CACHED or self.held > MAX_CACHED_BYTES:
             self._clear()
         number = np.fromiter(map(self.number.get, distinct, repeat(-1)), np.int64, len(distinct))
         unseen = np.flatnonzero(number < 0)
@@ -177,7 +216,7 @@ class Aligner:
         text = np.repeat(np.arange(len(texts)), sizes)
         filled = pc.greater(pc.binary_length(texts), 0).fill_null(False).to_numpy(zero_copy_only=False)
         filled &= np.bincount(text[~self.valid[number]], minlength=len(texts)) == 0
-        return number[filled[text]], np.concatenate([[0], np.cumsum(np.where(filled, sizes, 0))])
+        return number[filled[text]], _starts(sizes * filled)
 
 
 @lru_cache(maxsize=1)
@@ -188,8 +227,7 @@ def _worker_aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of each stretch of ``values``, exact in 64 bits."""
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    return np.diff(total[starts])
+    return np.diff(_starts(values)[starts])
 
 
 def _count_links(models):
@@ -218,7 +256,7 @@ def _describe(models, counted):
             sizes = np.diff(aligner.link_starts)[used]
             at = np.arange(sizes.sum()) + np.repeat(aligner.link_starts[used] - np.cumsum(sizes) + sizes, sizes)
             place = np.searchsorted(pairs, aligner.links[at])
-            bounds = np.concatenate([[0], np.cumsum(sizes)])
+            bounds = _starts(sizes)
             of_segment[used, 0], of_segment[used, 1] = _sums(best[place], bounds), _sums(n[place], bounds)
             groups = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), aligner.groups.take(pa.array(number)))
             yield pa.RecordBatch.from_arrays(
