@@ -26,6 +26,7 @@ LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in LOWER_ASCII)
 
 BILLION = 1_000_000_000
 SMOOTHING = 5
+PARTS = 64
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +79,10 @@ def _ranked(rows: DataFrame) -> DataFrame:
 
 def _differences(terms: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ordered pair of a language's sources with the sum of their differences over all terms."""
-    shares = terms.join(sources, "lang").select("lang", F.transform("sources", lambda s: _share(
+    # a language's terms are dealt over several tasks, each with a copy of its short list of sources
+    spread = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    terms = terms.withColumn("part", F.pmod(F.xxhash64("term"), F.lit(PARTS)).cast("int"))
+    shares = terms.join(spread, ["lang", "part"]).select("lang", F.transform("sources", lambda s: _share(
         F.coalesce(F.try_element_at("held", s["source"]), F.lit(0)), s["size"], F.col("terms"))).alias("shares"))
     sums = (shares.mapInArrow(_add_differences, "lang string, first int, sums array<bigint>")
             .select("lang", "first", F.posexplode("sums").alias("second", "value"))
