@@ -120,7 +120,7 @@ def test_long_texts_are_encoded_as_short_ones(ranks, monkeypatch):
     monkeypatch.setattr(byte_tokens, "PART_CHARS", 4)
     monkeypatch.setattr(byte_tokens, "LONG_SPACE", byte_tokens.regex.compile(
         byte_tokens.LONG_SPACE.pattern.replace("65536", "4")))
-    assert [tokenizer.encode(t) for t in values] == want
+    assert [tokenizer.encode(t).tolist() for t in values] == want
 
 
 def test_a_run_of_white_space_that_the_library_fails_on(ranks):
@@ -138,5 +138,5 @@ def test_ids_and_bytes_of_odd_rows(spark, ranks):
         (i // 2 if i % 7 else None, tuple(tokenizer.by_pattern.encode_ordinary(t or "")), (t or "").encode())
         for i, t in enumerate(ODD_TEXTS))
     assert byte_tokens.decode(tokens.limit(0), file).isEmpty()
-    cut = spark.createDataFrame([([tokenizer.encode("é" * 3 + "🙂")[-1]],), (None,)], "ids array<int>")
+    cut = spark.createDataFrame([(tokenizer.encode("é" * 3 + "🙂")[-1:].tolist(),), (None,)], "ids array<int>")
     assert [r["decoded"] is not None for r in byte_tokens.decode(cut, file).collect()] == [True, True]

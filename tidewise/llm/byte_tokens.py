@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -47,28 +46,28 @@ class ByteTokenizer:
         self.by_pattern = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.one_piece = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
-    def _parts(self, text: str, start: int, end: int) -> Iterator[list[int]]:
+    def _parts(self, text: str, start: int, end: int) -> Iterator[np.ndarray]:
         while start < end:
             cut = SAFE_CUT.search(text, start + PART_CHARS, end) if end - start > PART_CHARS else None
             stop = cut.start() if cut else end
-            yield self.by_pattern.encode_ordinary(text[start:stop])
+            yield self.by_pattern.encode_to_numpy(text[start:stop])
             start = stop
 
-    def _long(self, text: str) -> Iterator[list[int]]:
+    def _long(self, text: str) -> Iterator[np.ndarray]:
         start = 0
         for run in LONG_SPACE.finditer(text):
             yield from self._parts(text, start, run.start())
             start = run.end() - (run.end() < len(text))
-            yield self.one_piece.encode_ordinary(text[run.start():start])
+            yield self.one_piece.encode_to_numpy(text[run.start():start])
         yield from self._parts(text, start, len(text))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if len(text) <= PART_CHARS:
-            return self.by_pattern.encode_ordinary(text)
-        return list(chain.from_iterable(self._long(text)))
+            return self.by_pattern.encode_to_numpy(text)
+        return np.concatenate([*self._long(text)])
 
-    def decode(self, ids: list[int]) -> bytes:
-        return self.by_pattern.decode_bytes(ids)
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self.by_pattern.decode_bytes(ids.tolist())
 
 
 @lru_cache(maxsize=1)
@@ -76,10 +75,6 @@ def _worker_tokenizer(rank_file: bytes) -> ByteTokenizer:
     return ByteTokenizer(rank_file)
 
 
-def _offsets(sizes: Iterator[int]) -> pa.Array:
-    return pa.array(np.concatenate([[0], np.cumsum(np.fromiter(sizes, np.int64))]), pa.int32())
-
-
 def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``ids`` (an array) of every row's whole text; null counts as empty.
 
@@ -91,10 +86,11 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _worker_tokenizer(ranks.value)
         for batch in slices(batches, "text"):
-            ids = [tokenizer.encode(t or "") for t in batch["text"].to_pylist()]
-            flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32))
+            ids = [tokenizer.encode(t.as_py() or "") for t in batch["text"]]
+            offsets = np.cumsum([0, *map(len, ids)])
+            flat = np.concatenate(ids).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.ListArray.from_arrays(_offsets(map(len, ids)), flat)], ["key", "ids"])
+                [batch["key"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))], ["key", "ids"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, ids array<int>"
@@ -113,7 +109,7 @@ def decode(tokens: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _worker_tokenizer(ranks.value)
         for batch in batches:
-            found = [tokenizer.decode(x or []) for x in batch[ids].to_pylist()]
+            found = (tokenizer.decode(row.values.to_numpy()) if row.is_valid else b"" for row in batch[ids])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())],
                                              [*batch.schema.names, "decoded"])
 
