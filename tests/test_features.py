@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from tidewise.functions.labels import cast_label
 from tidewise.functions.text import extract_title
 from tidewise.operators import categories, cleaning, features
+from tidewise.sources.models import load_model, save_model
 
 
 def test_title_first_ascii_run_before_dot(spark):
@@ -54,10 +55,8 @@ def test_cast_label_fails_on_text(spark):
 
 def test_dictionary_order_ties_and_unseen(spark):
     df = spark.createDataFrame([(v,) for v in ["b", "a", "c", "c", "", None]], "v string")
-    labels = categories.fit_dictionaries(df, ["v"])
-    assert labels == {"v": ["c", "", "a", "b"]}
-    new = spark.createDataFrame([(v,) for v in ["c", "", "a", "b", None, "zz"]], "v string")
-    got = [r["v_Index"] for r in categories.index_categories(new, labels, ["v"]).collect()]
+    new = spark.createDataFrame(list(enumerate(["c", "", "a", "b", None, "zz"])), "i int, v string")
+    got = [r["v_Index"] for r in categories.index_categories(new, df, ["v"]).orderBy("i").collect()]
     assert got == [0.0, 1.0, 2.0, 3.0, 4.0, 4.0]
 
 
@@ -97,4 +96,28 @@ def test_dictionary_ranks_follow_counts_then_values(spark):
     want = sorted(counts, key=lambda v: (-counts[v], v))
     assert [(r["value"], r["idx"]) for r in ranked if r["column_name"] == "v"] == [
         (v, float(i)) for i, v in enumerate(want)]
-    assert categories.fit_dictionaries(df, ["v"]) == {"v": want}
+    model = categories.fit_category_index(df, {"v": "i"})
+    assert model.sizes == {"v": len(want)}
+
+
+def test_large_dictionary_is_joined_and_reloaded(spark, scratch):
+    """More values than are broadcast: the rows are shuffled to the dictionary, also after a reload."""
+    df = spark.range(200_000).select("id", F.concat(F.lit("value "), F.col("id") % 150_000).alias("v"),
+                                     F.lit(None).cast("string").alias("empty"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        model = categories.fit_category_index(df, {"v": "v_Index", "empty": "empty_Index"})
+        save_model(model, f"{scratch}/index")
+        loaded = load_model(f"{scratch}/index")
+        first, again = (m.transform(df).groupBy().agg(
+            F.sum(F.xxhash64("id", "v_Index").cast("decimal(38,0)")), F.max("v_Index"), F.max("empty_Index")).first()
+            for m in (model, loaded))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert first == again and (first[1], first[2]) == (149_999.0, 0.0)
+    # values seen twice come first, each group in the order of its text
+    ranks = loaded.transform(df.where("id IN (0, 1, 49999, 50000)")).orderBy("id").collect()
+    twice, once = ([f"value {i}" for i in ids] for ids in (range(50_000), range(50_000, 150_000)))
+    want = {v: float(i) for i, v in enumerate(sorted(twice) + sorted(once))}
+    assert [r["v_Index"] for r in ranks] == [want[r["v"]] for r in ranks]

@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from tidewise.operators.learn import positive_probability
-from tidewise.operators.pipeline import dictionaries
 from tidewise.plans import survival
 from tidewise.sources.models import load_model, save_model
 from tidewise.sources.tables import read_table
@@ -21,7 +20,7 @@ def test_saved_model_scores_raw_rows_without_target(spark, sf001, scratch):
     before = t.model.transform(raw).select(positive_probability().alias("p"), "Sex_Index").first()
     after = loaded.transform(raw).select(positive_probability().alias("p"), "Sex_Index").first()
     assert before["p"] == after["p"]
-    assert after["Sex_Index"] == float(len(dictionaries(loaded)["Sex"]))
+    assert after["Sex_Index"] == float(manifest.select("Sex").dropna().distinct().count())
     rows = manifest.drop("Survived").where("Pclass IS NOT NULL AND SibSp IS NOT NULL AND Parch IS NOT NULL")
     a = t.model.transform(rows).select(positive_probability().alias("p")).collect()
     b = loaded.transform(rows).select(positive_probability().alias("p")).collect()

@@ -3,19 +3,20 @@
 A dictionary lists a column's distinct non-null values, most frequent first,
 equal counts by value in binary (code point) order; the value at position i gets
 index i.  Null and values the dictionary lacks share index K, the dictionary
-size.  Fitting is one grouped count (combined map-side); only the distinct
-values, never rows, reach the driver.
+size.  Fitting is one grouped count (combined map-side) and a parallel ranking
+of the distinct values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml import Model
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, work_dir
 
 
 def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -68,31 +69,77 @@ def dense_positions(df: DataFrame, order: list, partitions: int | None = None) -
             .drop("__part", "__offset", "__within"))
 
 
-def fit_dictionaries(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """The ordered values of each column's dictionary, collected for the model, which holds them."""
-    labels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in category_counts(df, cols).orderBy("column_name", F.desc("n"), "value").toLocalIterator():
-        labels[r["column_name"]].append(r["value"])
-    return labels
+class CategoryIndexModel(Model, MLWritable, MLReadable):
+    """A fitted pipeline stage that replaces category values by their dictionary indexes.
 
+    The dictionaries stay a table, ``dictionary`` (``column_name, value, idx``),
+    and are joined to the rows, so their size is bounded by no task's memory and
+    not by the driver's. Spark broadcasts the table where it is small. The
+    driver knows only ``sizes``, the number of values of each column, which is
+    the index of null and unseen values.
 
-def indexers(labels: Mapping[str, Sequence[str]], input_cols: Sequence[str],
-             output_cols: Sequence[str]) -> list[StringIndexerModel]:
-    """One fitted indexer stage per column; null and unseen values get index K.
+    ``columns`` maps input columns to output columns; the column of that name
+    in ``dictionary`` belongs to the input.
+    """
+
+    def __init__(self, dictionary: DataFrame, sizes: Mapping[str, int], columns: Mapping[str, str]):
+        super().__init__()
+        self.dictionary = dictionary
+        self.sizes = dict(sizes)
+        self.columns = dict(columns)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for source, out in self.columns.items():
+            known = (self.dictionary.where(F.col("column_name") == source)
+                     .select(F.col("value").alias("__value"), F.col("idx").alias("__idx")))
+            joined = dataset.join(known, F.col(f"`{source}`").cast("string") == F.col("__value"), "left")
+            dataset = (joined.withColumn(out, F.coalesce("__idx", F.lit(float(self.sizes[source]))))
+                       .drop("__value", "__idx"))
+        return dataset
+
+    def write(self) -> CategoryIndexWriter:
+        return CategoryIndexWriter(self)
+
+    @classmethod
+    def read(cls) -> CategoryIndexReader:
+        return CategoryIndexReader()
+
+
+class CategoryIndexWriter(MLWriter):
+    """Saves the stage's settings as metadata and its dictionaries as Parquet beside them."""
+
+    def __init__(self, model: CategoryIndexModel):
+        super().__init__()
+        self.model = model
 
-    One stage per column keeps each dictionary its own length: a multi-column
-    model pads shorter dictionaries, which would move K.
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, extraMetadata={
+            "sizes": self.model.sizes, "columns": self.model.columns})
+        self.model.dictionary.write.parquet(f"{path}/dictionary")
+
+
+class CategoryIndexReader(MLReader):
+    def load(self, path: str) -> CategoryIndexModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        dictionary = self.sparkSession.read.parquet(f"{path}/dictionary")
+        return CategoryIndexModel(dictionary, metadata["sizes"], metadata["columns"])._resetUid(metadata["uid"])
+
+
+def fit_category_index(df: DataFrame, columns: Mapping[str, str]) -> CategoryIndexModel:
+    """Fit one dictionary per input column; ``columns`` maps inputs to output columns.
+
+    The dictionaries are written once to the work folder and read from there,
+    so later joins neither fit again nor guess their size.
     """
-    return [
-        StringIndexerModel.from_labels(list(labels[c]), inputCol=c, outputCol=o,
-                                       handleInvalid="keep")
-        for c, o in zip(input_cols, output_cols)
-    ]
-
-
-def index_categories(df: DataFrame, labels: Mapping[str, Sequence[str]],
-                     cols: Sequence[str], suffix: str = "_Index") -> DataFrame:
-    """Add ``<col>_Index`` doubles from fitted dictionaries."""
-    for stage in indexers(labels, cols, [f"{c}{suffix}" for c in cols]):
-        df = stage.transform(df)
-    return df
+    spark = df.sparkSession
+    path = work_dir(spark, "dictionary")
+    category_dictionary(df, list(columns)).select("column_name", "value", "idx").write.parquet(path)
+    dictionary = spark.read.parquet(path)
+    counted = dictionary.groupBy("column_name").agg(F.count("*").alias("n"))
+    sizes = dict.fromkeys(columns, 0) | {r["column_name"]: r["n"] for r in counted.collect()}
+    return CategoryIndexModel(dictionary, sizes, columns)
+
+
+def index_categories(df: DataFrame, fit_rows: DataFrame, cols: Sequence[str], suffix: str = "_Index") -> DataFrame:
+    """Add ``<col>_Index`` doubles from dictionaries fitted on ``fit_rows``."""
+    return fit_category_index(fit_rows, {c: f"{c}{suffix}" for c in cols}).transform(df)

@@ -50,21 +50,25 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, columns: Sequence[str] | None = None,
-                   versions_col: str | None = "versions") -> DataFrame:
-    """The row with the greatest ``order`` value per key, plus the count of distinct ``order`` values.
+                   orders_col: str | None = None) -> DataFrame:
+    """The row with the greatest ``order`` value per key.
 
     Rows equal in key and ``order`` must be identical; the pick then does not
     depend on arrival order.  The latest row is a max over a struct led by
     ``order``, which aggregates map-side like any max.
+
+    ``orders_col`` names one more column with the key's distinct ``order``
+    values, ascending.  Copies of a version are dropped map-side; a key should
+    have no more versions than a row can list.
     """
     columns = [c for c in (columns or df.columns) if c not in (key, order)]
     packed = F.struct(_c(order).alias("__order"), *[_c(c).alias(c) for c in columns])
     aggs = [F.max(packed).alias("__latest")]
-    if versions_col:
-        aggs.append(F.count_distinct(_c(order)).alias(versions_col))
+    if orders_col:
+        aggs.append(F.sort_array(F.collect_set(_c(order))).alias(orders_col))
     out = df.groupBy(_c(key)).agg(*aggs)
     cols = [_c(key), F.col("__latest.__order").alias(order)] + \
         [F.col(f"__latest.`{c}`").alias(c) for c in columns]
-    if versions_col:
-        cols.append(F.col(versions_col))
+    if orders_col:
+        cols.append(F.col(orders_col))
     return out.select(*cols)

@@ -1,28 +1,28 @@
 """The fitted preprocessing model: fills, extracts, dictionaries and feature packing.
 
-Everything a raw row needs before the classifier lives in stock MLlib stages, so
-one ``PipelineModel`` (optionally ending in the classifier) saves and loads as a
-unit and scores raw rows that carry no target column:
+Everything a raw row needs before the classifier is a stage of one
+``PipelineModel`` (optionally ending in the classifier), which saves and loads as
+a unit and scores raw rows that carry no target column:
 
 1. ``SQLTransformer``: mean fills (null and NaN), constant fills, regex extracts;
    the fitted means are exact double literals in the statement.
-2. one ``StringIndexerModel`` per categorical, built from the frequency dictionaries.
+2. ``CategoryIndexModel``: joins the frequency dictionaries of the categoricals.
 3. ``SQLTransformer``: each input cast to double, failing on null or NaN.
 4. ``VectorAssembler`` packing the inputs in model order.
 
-Every stage is a projection, so the model runs inside whole-stage code
-generation and never shuffles; fitting costs one aggregate for the means and
-one grouped count for the dictionaries.
+The other stages are projections and run inside whole-stage code generation.
+While the dictionaries are small enough for Spark to broadcast, applying the
+model shuffles nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
 from ..spec import FeatureSpec
-from .categories import fit_dictionaries, indexers
+from .categories import fit_category_index
 from .cleaning import fit_means
 
 FILLED = "__filled"
@@ -78,21 +78,9 @@ def fit_preprocessing(df: DataFrame, spec: FeatureSpec, fit_rows: DataFrame | No
     fit_rows = df if fit_rows is None else fit_rows
     means = fit_means(fit_rows, spec.mean_fills)
     derive = SQLTransformer(statement=derive_statement(spec, means))
-    sources = [filled_name(spec, c) for c in spec.categoricals]
-    labels = fit_dictionaries(derive.transform(fit_rows), sources)
-    index = indexers(labels, sources, [spec.index_col(c) for c in spec.categoricals])
+    index = fit_category_index(derive.transform(fit_rows),
+                               {filled_name(spec, c): spec.index_col(c) for c in spec.categoricals})
     check = SQLTransformer(statement=check_statement(spec))
     assemble = VectorAssembler(inputCols=[f + INPUT for f in spec.features],
                                outputCol="features", handleInvalid="error")
-    return PipelineModel(stages=[derive, *index, check, assemble])
-
-
-def fitted_means(model: PipelineModel) -> str:
-    """The statement of the fill stage, which carries the fitted means as literals."""
-    return model.stages[0].getStatement()
-
-
-def dictionaries(model: PipelineModel) -> dict[str, list[str]]:
-    """The dictionaries held by a fitted preprocessing model, by source column."""
-    return {stage.getInputCol(): list(stage.labels) for stage in model.stages
-            if isinstance(stage, StringIndexerModel)}
+    return PipelineModel(stages=[derive, index, check, assemble])

@@ -15,6 +15,7 @@ from ..operators import learn
 from ..operators.dedupe import latest_per_key
 from ..operators.learn import positive_probability
 from ..session import work_dir
+from ..sources import keyed_table
 from ..sources.models import load_model, save_model
 from ..sources.tables import read_table
 from ..spec import PASSENGER
@@ -24,14 +25,43 @@ BOOKING_COLUMNS = ("VoyageId", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch",
                    "Cabin", "Embarked", "channel")
 
 
+def latest_versions(feed: DataFrame) -> DataFrame:
+    """One row per BookingId: its latest version, and when each distinct one was booked."""
+    return latest_per_key(feed, "BookingId", "booked_at", list(BOOKING_COLUMNS), "versions_at")
+
+
+def _counted(latest: DataFrame) -> DataFrame:
+    return latest.select("BookingId", *BOOKING_COLUMNS[:-1], "booked_at", "channel",
+                         F.size("versions_at").cast("bigint").alias("versions"))
+
+
 def current_state(feed: DataFrame) -> DataFrame:
     """One row per BookingId: its latest version and the number of distinct versions.
 
     Arrival order and ``received_at`` do not decide.  Feeding the result back
     in with the feed changes nothing: its rows repeat the latest versions.
     """
-    latest = latest_per_key(feed, "BookingId", "booked_at", list(BOOKING_COLUMNS), "versions")
-    return latest.select("BookingId", *BOOKING_COLUMNS[:-1], "booked_at", "channel", "versions")
+    return _counted(latest_versions(feed))
+
+
+def merge_bookings(path: str, feed: DataFrame, merge_id: str, buckets: int = 64) -> None:
+    """Merge delivered versions into the table of current bookings at ``path``.
+
+    The table remembers when each version was booked, so a feed that is
+    delivered again, in whole or in part, changes no row.
+    """
+    def resolve(rows: DataFrame) -> DataFrame:  # of each booking a stored and a changed row at most
+        latest = F.max(F.struct("booked_at", *BOOKING_COLUMNS)).alias("latest")
+        versions_at = F.array_distinct(F.flatten(F.collect_list("versions_at")))
+        return rows.groupBy("BookingId").agg(latest, F.array_sort(versions_at).alias("versions_at")).select(
+            "BookingId", "latest.*", "versions_at")
+
+    keyed_table.merge(path, latest_versions(feed), "BookingId", resolve, merge_id, buckets)
+
+
+def read_bookings(spark: SparkSession, path: str) -> DataFrame:
+    """The current bookings that :func:`merge_bookings` keeps, with their number of versions."""
+    return _counted(keyed_table.read_keyed(spark, path))
 
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +69,10 @@ def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bookings_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed upserted into a table keyed by BookingId, the latest version winning."""
+    """The feed merged into a table keyed by BookingId, the latest version winning."""
     path = f"{work_dir(spark, 'bookings_current_state')}/bookings_current"
-    current_state(_bookings(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merge_bookings(path, _bookings(spark, data_dir), "feed")
+    return read_bookings(spark, path)
 
 
 def _scorable() -> F.Column:

@@ -57,13 +57,13 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest dictionaries applied to the manifest and the booking feed alike."""
     manifest = _categorical_source(_manifest(spark, data_dir))
-    labels = categories.fit_dictionaries(manifest, list(PASSENGER.categoricals))
     cols = list(PASSENGER.categoricals)
+    model = categories.fit_category_index(manifest, {c: f"{c}_Index" for c in cols})
     out = []
     for name, key, table in (("manifest", "PassengerId", manifest),
                              ("bookings", "BookingId",
                               _categorical_source(read_table(spark, data_dir, "bookings")))):
-        indexed = categories.index_categories(table, labels, cols)
+        indexed = model.transform(table)
         out.append(indexed.select(F.lit(name).alias("source"), F.col(key).alias("row_id"),
                                   *[f"{c}_Index" for c in cols]))
     return out[0].unionByName(out[1])
@@ -107,8 +107,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary and index operators applied unchanged to customer market segments."""
     customer = read_table(spark, data_dir, "customer").select("c_custkey", "c_mktsegment")
-    labels = categories.fit_dictionaries(customer, ["c_mktsegment"])
-    return categories.index_categories(customer, labels, ["c_mktsegment"]).select(
+    return categories.index_categories(customer, customer, ["c_mktsegment"]).select(
         "c_custkey", "c_mktsegment", F.col("c_mktsegment_Index").alias("segment_index"))
 
 

@@ -14,6 +14,7 @@ RocksDB state store provider.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.dedupe import latest_per_key
 from ..operators.learn import positive_probability
+from ..sources import keyed_table
 from ..spec import PASSENGER
 
 BOOKING_SCHEMA = T.StructType([
@@ -79,7 +81,8 @@ def start_scoring(stream: DataFrame, model: PipelineModel, out: str,
                   checkpoint: str) -> StreamingQuery:
     """Score each distinct, scorable booking version once with an already loaded model.
 
-    The model's stages are projections, so scoring adds no state; output rows
+    The model's stages are projections and joins with its own small tables, so
+    scoring adds no state; output rows
     are ``BookingId, booked_at, VoyageId, p, prediction``.
     """
     versions = distinct_versions(stream).where(_scorable())
@@ -160,7 +163,7 @@ def merge_scored_versions(model: PipelineModel) -> Callable[[DataFrame], DataFra
     A version lacking Pclass, SibSp or Parch is kept with null p and prediction.
     """
     def prepare(batch: DataFrame) -> DataFrame:
-        latest = latest_per_key(batch, "BookingId", "booked_at", versions_col=None) \
+        latest = latest_per_key(batch, "BookingId", "booked_at") \
             .withColumn("__scorable", _scorable())
         placeholder = latest.fillna({c: 0 for c in PASSENGER.required_present})
         scored = model.transform(placeholder)
@@ -174,17 +177,23 @@ def merge_scored_versions(model: PipelineModel) -> Callable[[DataFrame], DataFra
 
 def start_scores_merge(stream: DataFrame, model: PipelineModel, table: str,
                        checkpoint: str) -> StreamingQuery:
-    """Upsert scored versions into a table keyed by BookingId (see :func:`read_merged`)."""
-    return (stream.writeStream.foreachBatch(batch_folder_writer(table, merge_scored_versions(model)))
+    """Upsert scored versions into the table of scored bookings, one row per BookingId.
+
+    A version replaces the stored one only if it was booked later, so
+    redeliveries and older versions arriving late change nothing. Each
+    micro-batch is a merge of its own; one that is replayed after a restart
+    repeats its merge.
+    """
+    score, stream_id = merge_scored_versions(model), uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed_table.merge(table, score(batch), "BookingId",
+                          lambda rows: latest_per_key(rows, "BookingId", "booked_at"), f"{stream_id}-{batch_id}")
+
+    return (stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed table: per BookingId the stored version with the latest booked_at.
-
-    Merges are appends of per-batch winners and are resolved when read, so
-    replays, redeliveries and older versions arriving late change nothing.
-    """
-    stored = spark.read.parquet(table).drop("batch_id")
-    return latest_per_key(stored, "BookingId", "booked_at", versions_col=None).select(
-        "BookingId", "booked_at", "VoyageId", "p", "prediction")
+    """The stored scores: ``BookingId, booked_at, VoyageId, p, prediction``."""
+    return keyed_table.read_keyed(spark, table).select("BookingId", "booked_at", "VoyageId", "p", "prediction")
