@@ -93,7 +93,7 @@ def retrain(passengers: DataFrame, locations: Mapping[str, str]) -> None:
     """
     spark = passengers.sparkSession
     prep = survival.preprocess(passengers)
-    files.table_write(survival.training_output(prep), locations["training"])
+    files.table_write(prep.rows.select(prep.spec.key, "features", "label"), locations["training"])
     files.table_write(survival.readable_output(prep), locations["readable"])
     trained = survival.train(prep)
     save_model(trained.model, locations["model"])

@@ -78,12 +78,7 @@ def readable_columns(spec: FeatureSpec) -> list:
 def preprocessed_table(p: Preprocessed) -> DataFrame:
     """Training and readable columns side by side, one row per accepted row."""
     spec = p.spec
-    return p.rows.select(F.col(spec.key), vector_to_array("features").alias("features"),
-                         F.col("label"), F.col(spec.target), *readable_columns(spec))
-
-
-def training_output(p: Preprocessed) -> DataFrame:
-    return p.rows.select(p.spec.key, "features", "label")
+    return p.rows.select(F.col(spec.key), "features", F.col("label"), F.col(spec.target), *readable_columns(spec))
 
 
 def readable_output(p: Preprocessed) -> DataFrame:
@@ -92,10 +87,17 @@ def readable_output(p: Preprocessed) -> DataFrame:
 
 
 def write_preprocessed(p: Preprocessed, out: str) -> dict[str, str]:
-    """Write the training, readable and rejected tables as Parquet, each overwritten whole."""
-    paths = {name: f"{out}/{name}" for name in ("training", "readable", "rejected")}
-    training_output(p).write.mode("overwrite").parquet(paths["training"])
-    readable_output(p).write.mode("overwrite").parquet(paths["readable"])
+    """Write the preprocessed, training, readable and rejected tables as Parquet, each overwritten whole.
+
+    The features are worked out once, for the first table; training and
+    readable table are columns of it.
+    """
+    spark, spec = p.rows.sparkSession, p.spec
+    paths = {name: f"{out}/{name}" for name in ("preprocessed", "training", "readable", "rejected")}
+    preprocessed_table(p).write.mode("overwrite").parquet(paths["preprocessed"])
+    done = spark.read.parquet(paths["preprocessed"])
+    done.select(spec.key, "features", "label").write.mode("overwrite").parquet(paths["training"])
+    done.select(spec.key, spec.target, *spec.features).write.mode("overwrite").parquet(paths["readable"])
     p.rejected.write.mode("overwrite").parquet(paths["rejected"])
     return paths
 
@@ -168,9 +170,8 @@ def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocess the manifest, writing the training, readable and rejected tables."""
-    p = preprocess(_manifest(spark, data_dir))
-    write_preprocessed(p, work_dir(spark, "manifest_preprocess"))
-    return preprocessed_table(p)
+    paths = write_preprocessed(preprocess(_manifest(spark, data_dir)), work_dir(spark, "manifest_preprocess"))
+    return spark.read.parquet(paths["preprocessed"]).withColumn("features", vector_to_array("features"))
 
 
 def readable_table(spark: SparkSession, data_dir: str) -> DataFrame:
