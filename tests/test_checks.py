@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import types as T
 
 from tidewise.operators import checks
@@ -79,6 +81,17 @@ def test_key_sequence_gaps_repeats_and_empty(spark):
     assert empty["rows"] == 0 and empty["passed"] is True
 
 
+def test_key_sequence_equals_plain_counts(spark):
+    rnd = random.Random(7)
+    for low, high in ((1, 40), (-70_000, 70_000), (32_760, 32_775), (-5, 0), (1, 3)):
+        keys = [rnd.randint(low, high) for _ in range(300)] + [None] * (low % 3)
+        r = checks.key_sequence_stats(spark.createDataFrame([(k,) for k in keys], "k bigint"), "k").first()
+        known = {k for k in keys if k is not None}
+        missing = len(set(range(1, max(known) + 1)) - known)
+        assert tuple(r)[:6] == (len(keys), len(known), min(known), max(known), len(keys) - len(known), missing)
+        assert r["passed"] is (sorted(keys, key=lambda k: k or 0) == [*range(1, len(keys) + 1)])
+
+
 def test_check_shape_reports_extra_column(spark):
     df = passengers(spark, [(1, 0, 3, "A, Mr. B", "male", 1.0, 0, 0, 1.0)])
     rows = checks.check_shape(df, ["PassengerId", "Survived", "Pclass", "name"]).orderBy("position").collect()

@@ -20,7 +20,7 @@ def test_exact_auc_matches_pair_count_with_ties(spark):
     rows = [(round(rnd.random(), 2), float(rnd.random() < 0.4)) for _ in range(600)]
     rows += [(0.5, 1.0)] * 30 + [(0.5, 0.0)] * 40 + [(1.0, 0.0), (0.0, 1.0)]
     df = spark.createDataFrame(rows, "p double, label double")
-    got = evaluate.tie_aware_auc(df, "p", "label", buckets=16).first()
+    got = evaluate.tie_aware_auc(df, "p", "label", ranges=16).first()
     assert abs(got["auc"] - brute_auc(rows)) < 1e-12
     assert got["positives"] == sum(1 for _, y in rows if y == 1.0)
 
@@ -64,10 +64,30 @@ def test_confusion_log_loss_and_bands(spark):
     assert empty["precision"] is None and empty["accuracy"] is None
 
 
-def test_auc_on_raw_margin_bucketed_by_probability(spark):
+def test_auc_on_raw_margins(spark):
     rnd = random.Random(11)
     rows = [(rnd.gauss(0, 30), float(rnd.random() < 0.5)) for _ in range(500)]
-    df = spark.createDataFrame(rows, "m double, label double").withColumn(
-        "p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))))
-    got = evaluate.tie_aware_auc(df, "m", "label", buckets=64, bucket_by="p").first()["auc"]
+    df = spark.createDataFrame(rows, "m double, label double")
+    got = evaluate.tie_aware_auc(df, "m", "label", ranges=64).first()["auc"]
     assert abs(got - brute_auc(rows)) < 1e-12
+
+
+def test_crowded_scores_are_spread_over_the_ranges(spark):
+    """Nine in ten scores within a thousandth of each other still fill all ranges alike."""
+    rnd = random.Random(13)
+    rows = [(0.5 + rnd.random() / 1000 if i % 10 else rnd.random(), float(rnd.random() < 0.5)) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "p double, label double")
+    ranges = 100
+    cut = evaluate.in_ranges(df, "p", evaluate.score_ranges(df, "p", ranges), "r")
+    assert max(r["count"] for r in cut.groupBy("r").count().collect()) <= 2 * len(rows) / ranges
+    few = rows[:2000]
+    got = evaluate.tie_aware_auc(spark.createDataFrame(few, "p double, label double"), "p", "label").first()["auc"]
+    assert abs(got - brute_auc(few)) < 1e-12
+
+
+def test_auc_of_odd_scores(spark):
+    rows = [(None, 0.0), (float("nan"), 1.0), (float("inf"), 1.0), (float("-inf"), 0.0), (0.0, 1.0), (0.0, None)]
+    got = evaluate.tie_aware_auc(spark.createDataFrame(rows, "p double, label double"), "p", "label").first()
+    assert (got["rows"], got["positives"], got["negatives"], got["auc"]) == (6, 3, 2, 1.0)
+    nothing = evaluate.tie_aware_auc(spark.createDataFrame([], "p double, label double"), "p", "label").first()
+    assert nothing["rows"] == 0 and nothing["auc"] is None

@@ -96,3 +96,14 @@ def test_csv_scan_takes_names_and_types_from_the_file(spark, scratch):
     rows, _ = files.csv_scan(spark, f"{scratch}/csv")
     assert rows.dtypes == [("id", "int"), ("name", "string"), ("fare", "double")]
     assert sorted(map(tuple, rows.collect())) == [(1, "Lee, Mr. A", 7.25), (2, None, 8.0)]
+
+
+def test_csv_scan_reads_only_the_partitions_asked_for(spark, scratch):
+    lines = [("a+b.csv", "x,y\n1,2\n3"), ("a b.csv", "x,y\n5,6"), ("100%.csv", "p,q\nbad,line"), ("c.csv", "x,y\nno,7")]
+    spark.createDataFrame(lines, "name string, value string").write.partitionBy("name").text(f"{scratch}/in")
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType()),
+                           T.StructField("name", T.StringType())])
+    wanted = spark.createDataFrame([("a+b.csv",), ("a b.csv",), ("absent",)], "name string")
+    rows, observation = files.csv_scan(spark, f"{scratch}/in", schema, within=wanted)
+    assert sorted(map(tuple, rows.collect())) == [(1, 2, "a+b.csv"), (5, 6, "a b.csv")]
+    assert observation.get["dropped_lines"] == 1

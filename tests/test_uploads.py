@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tidewise.sources import uploads
+from tidewise.streaming.uploads import numbered_lines
 
 HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
 SWAPPED = "passengerid,pclass,survived,name,sex,age,sibsp,parch,ticket,fare,cabin,embarked"
@@ -72,3 +73,9 @@ def test_first_last_and_very_long_fields(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string").select(
         "i", uploads.split_fields(F.col("t")).alias("f")).orderBy("i").collect()
     assert [r["f"] for r in rows] == [["", "1", "a"], ["1", 'b "c", d', ""], ["1", long, "2"], ["", "", ""], [""]]
+
+
+def test_upload_names_keep_plus_signs_and_spaces(spark):
+    paths = [("file:/x/landing/a+b.csv", "one\ntwo\n"), ("file:/x/landing/a%20b%25.csv", "three")]
+    rows = numbered_lines(spark.createDataFrame(paths, "path string, text string"), "landing").collect()
+    assert [tuple(r) for r in rows] == [("a+b.csv", 1, "one"), ("a+b.csv", 2, "two"), ("a b%.csv", 1, "three")]

@@ -109,18 +109,21 @@ def check_shape(df: DataFrame, expected: Sequence[str]) -> DataFrame:
 def key_sequence_stats(df: DataFrame, key: str) -> DataFrame:
     """Whether keys run 1..n without gaps or repeats, whatever the row order.
 
-    ``missing_keys`` counts integers in 1..max_key that never occur.  Two
-    plain aggregates: rows per key (combined map-side, so a repeated key costs
-    one partial row per task), then totals over the distinct keys.
+    ``missing_keys`` counts integers in 1..max_key that never occur.  Tasks
+    mark the keys they see in bitmaps of 32,768 neighbouring keys, so a
+    shuffled row stands for that many keys and repeats cost nothing.
     """
-    per_key = df.groupBy(_c(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
-    k = F.col("__k")
-    stats = per_key.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(k).alias("distinct_keys"),
-        F.min(k).cast("bigint").alias("min_key"),
-        F.max(k).cast("bigint").alias("max_key"),
-        F.count(F.when(k >= 1, 1)).alias("__in_range"),
+    k = _c(key).cast("bigint")
+    per_bitmap = df.groupBy(F.bitmap_bucket_number(k).alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(k)).alias("__bits"), F.count(F.lit(1)).alias("__n"),
+        F.min(k).alias("__min"), F.max(k).alias("__max"))
+    seen = F.bitmap_count("__bits")
+    stats = per_bitmap.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(seen), F.lit(0)).alias("distinct_keys"),
+        F.min("__min").alias("min_key"),
+        F.max("__max").alias("max_key"),
+        F.coalesce(F.sum(F.when(F.col("__bucket") >= 1, seen)), F.lit(0)).alias("__in_range"),  # positive keys
     )
     repeated = F.col("rows") - F.col("distinct_keys")
     missing = F.when(F.col("max_key") >= 1, F.col("max_key") - F.col("__in_range")).otherwise(0)

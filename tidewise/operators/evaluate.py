@@ -2,49 +2,69 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_root
+
+# Size of the quantile sketch: ranks are off by about a thousandth.
+SKETCH_SIZE = 4096
+
+
+def score_ranges(scores: DataFrame, column: str, ranges: int) -> list[float]:
+    """Ends of about ``ranges`` value ranges with about equally many rows each.
+
+    The quantiles come from a sketch that tasks fill and merge; only the ends
+    reach the driver. Scores that crowd together get narrow ranges.
+    """
+    shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    finite = scores.where(F.col(column).isNotNull() & ~F.isnan(column))
+    row = finite.agg(F.count("*").alias("n"), F.kll_sketch_agg_double(column, SKETCH_SIZE).alias("sketch")).select(
+        F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", shares)).alias("ends")).first()
+    return sorted(x for x in set(row["ends"] or []) if math.isfinite(x))
+
+
+def in_ranges(scores: DataFrame, column: str, ends: list[float], out: str) -> DataFrame:
+    """Add the number of the range that each score lies in; null comes first, NaN last."""
+    cut = Bucketizer(splits=[-math.inf, *(ends or [0.0]), math.inf], inputCol=column, outputCol=out,
+                     handleInvalid="keep")
+    return cut.transform(scores).withColumn(out, F.when(F.col(column).isNull(), -1.0).otherwise(F.col(out)))
+
 
 def tie_aware_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (),
-                  buckets: int = 4096, bucket_by: str | None = None) -> DataFrame:
+                  ranges: int = 512) -> DataFrame:
     """Exact ROC AUC per group: the share of positive-negative pairs ranked right, ties half.
 
     Returns ``*group_cols, rows, positives, negatives, auc`` (auc null when a
     class is absent; rows counts every scored row, whatever its label).  No step sorts all rows in one task:
 
     1. rows collapse to one row per (group, distinct score) with class counts,
-       combined map-side;
-    2. scores fall into ``buckets`` value ranges; a window partitioned by
-       (group, bucket) counts the pairs within each bucket, so a hot group
-       spreads over many tasks;
-    3. a window over the small (group, bucket) totals adds the pairs whose
-       negative lies in a lower bucket.
-
-    Buckets are cut on ``bucket_by`` (the score itself by default), which must
-    lie in [0, 1] and never decrease as the score grows, such as the
-    probability of a raw margin.  Values outside are clamped to the edge
-    buckets, which keeps the result exact and only narrows the spread.
+       combined map-side and kept in the checkpoint folder, so the scores are
+       worked out once;
+    2. these are cut into ``ranges`` of about equal size (:func:`score_ranges`);
+       a window partitioned by (group, range) counts the pairs within each
+       range, so a hot group spreads over many tasks however its scores lie;
+    3. a window over the small (group, range) totals adds the pairs whose
+       negative lies in a lower range.
     """
     g = list(group_cols)
-    s = F.col(score).cast("double")
-    y = F.col(label).cast("double")
-    position = F.col(bucket_by).cast("double") if bucket_by else s
+    checkpoint_root(df.sparkSession)
     per_score = (
-        df.select(*[F.col(c) for c in g], s.alias("__s"), y.alias("__y"), position.alias("__at"))
+        df.select(*[F.col(c) for c in g], F.col(score).cast("double").alias("__s"),
+                  F.col(label).cast("double").alias("__y"))
         .groupBy(*g, "__s")
         .agg(F.count(F.when(F.col("__y") == 1.0, 1)).alias("__pos"),
              F.count(F.when(F.col("__y") == 0.0, 1)).alias("__neg"),
-             F.count(F.lit(1)).alias("__rows"),
-             F.min("__at").alias("__at"))
-        .withColumn("__b", F.least(F.greatest(F.floor(F.col("__at") * buckets), F.lit(0)),
-                                   F.lit(buckets - 1)))
-        .drop("__at")
+             F.count(F.lit(1)).alias("__rows"))
+        .checkpoint()
     )
+    per_score = in_ranges(per_score, "__s", score_ranges(per_score, "__s", ranges), "__b")
     before_score = (Window.partitionBy(*g, "__b").orderBy("__s")
                     .rowsBetween(Window.unboundedPreceding, -1))
     below = F.coalesce(F.sum("__neg").over(before_score), F.lit(0))

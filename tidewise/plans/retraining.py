@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.split import key_fraction
 from ..operators.evaluate import tie_aware_auc
-from ..operators.learn import fit_logistic, margin, sigmoid
+from ..operators.learn import fit_logistic, margin
 from ..session import discard, work_dir
 from ..sources import files
 from ..sources.models import save_model
@@ -47,8 +47,7 @@ def cross_validated_auc(rows: DataFrame, penalties=PENALTIES, folds: int = FOLDS
         scores.append(F.struct(F.lit(penalty).alias("penalty"), own.alias("margin")))
     scored = rows.select("fold", "label", vector_to_array("features").alias("x")).select(
         "fold", "label", F.inline(F.array(*scores)))
-    per_fold = tie_aware_auc(scored.withColumn("p", sigmoid(F.col("margin"))), "margin", "label",
-                             ["penalty", "fold"], bucket_by="p")
+    per_fold = tie_aware_auc(scored, "margin", "label", ["penalty", "fold"])
     return per_fold.groupBy("penalty").agg(F.avg("auc").alias("mean_auc"))
 
 
@@ -75,8 +74,7 @@ def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             save_model(PipelineModel(stages=[*prep.model.stages, model]), path)
             held_out = rows.where(F.col("u") >= training_share).withColumn(
                 "margin", margin(vector_to_array("features"), model.intercept, model.coefficients.toArray()))
-            auc = tie_aware_auc(held_out.withColumn("p", sigmoid(F.col("margin"))), "margin", "label",
-                                bucket_by="p").first()["auc"]
+            auc = tie_aware_auc(held_out, "margin", "label").first()["auc"]
             log.info("penalty %s, held-out ROC AUC %s, model in %s", best, auc, path)
     finally:
         rows.unpersist()

@@ -144,10 +144,10 @@ def held_out_auc(t: Trained) -> float | None:
     """Exact, tie-aware held-out ROC AUC of the raw margin, taken before any join.
 
     The margin orders rows as the probability does but without the ties that
-    appear where the probability rounds to 0 or 1; buckets are cut on p.
+    appear where the probability rounds to 0 or 1.
     """
     scores = t.held_out.withColumn("__margin", vector_to_array("rawPrediction")[1])
-    row = tie_aware_auc(scores, "__margin", "label", bucket_by="p").first()
+    row = tie_aware_auc(scores, "__margin", "label").first()
     return row["auc"]
 
 

@@ -10,7 +10,7 @@ its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +25,11 @@ def upload_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
 
 
+def percent_decoded(text: Column) -> Column:
+    """Undo percent codes and nothing else: a plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def numbered_lines(files: DataFrame, landing_name: str) -> DataFrame:
     """``file_name, line_no, line`` from whole files; the name is the path below the landing folder.
 
@@ -34,7 +39,7 @@ def numbered_lines(files: DataFrame, landing_name: str) -> DataFrame:
     """
     marker = f"/{landing_name}/"
     below = F.substring(F.col("path"), F.instr(F.col("path"), marker) + len(marker), 1 << 20)
-    name = F.url_decode(below)
+    name = percent_decoded(below)
     body = F.regexp_replace(F.col("text"), "\n$", "")
     return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1))) \
         .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
