@@ -47,6 +47,26 @@ def test_lines_shared_with_earlier_documents_go(spark):
     assert all(found[i]["removed"] == [1] and found[i]["n_lines"] == 2 for i in range(5, 25))
 
 
+def test_no_long_line_of_an_earlier_document_stays(spark):
+    """Against all pairs: repeated and frequent lines, other orders, and keys that repeat with another text."""
+    rng = random.Random(12)
+    known = [f"{sentence(rng, 6)} number {i}" for i in range(60)] + ["short"] * 20
+    rows = [(i // 2, "\n".join([*rng.choices(known[:5] if i % 3 else known, k=rng.randrange(1, 9)),
+                                *[f"only row {i} has this line {j}" for j in range(i % 3)]]), None, None)
+            for i in range(120)]
+    rows += [(500, "\n".join([known[0]] * 3000), None, None), (None, known[0], None, None)]
+    docs = table(spark, rows)
+    got = Counter((r["doc_id"], r["text"]) for r in line_dedup.dedup_lines(docs).collect())
+    before = {}
+    for i, text, *_ in rows:
+        for line in text.split("\n"):
+            before[line] = min(before.get(line, 10 ** 9), 10 ** 9 if i is None else i)
+    without_short = lambda lines: [line for line in lines if len(line) >= line_dedup.LINE_CHARS]
+    want = Counter((i, tuple(without_short(line for line in text.split("\n") if i is None or before[line] >= i)))
+                   for i, text, *_ in rows)
+    assert Counter((i, tuple(without_short(text.split("\n")))) for i, text in got.elements()) == want
+
+
 def test_shared_passages_are_found_with_changed_words(spark):
     rng = random.Random(3)
     shared = sentence(rng, 80).split()
