@@ -2,9 +2,11 @@
 
 import math
 import random
+import time
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,6 +223,17 @@ def test_markup_of_pages(spark, trees):
     assert html_text.main_text(rows.limit(0), trees).isEmpty()
 
 
+@pytest.mark.parametrize("page", [
+    "<a " * 330_000, "<a" * 500_000 + ">", "<a '\"" * 200_000 + ">", "<!x" * 330_000, "<svg/>" * 160_000, "x<b>" * 250_000,
+    "<div>" * 100_000 + "</span>" * 70_000, "<a>" + "<div>" * 100_000 + "</a>" * 120_000, "<b>" * 160_000 + "<div></div>" * 45_000,
+], ids=lambda page: page[:8])
+def test_broken_pages_of_a_megabyte_take_seconds(page):
+    start = time.process_time()
+    nodes, pieces = html_text.parse(page)
+    html_text.join_blocks(pieces, html_text.decode(nodes, np.array([f[0] for f in html_text.features(nodes)])))
+    assert time.process_time() - start < 15
+
+
 def test_odd_rows(spark):
     docs = table(spark, ODD)
     lines = {r["doc_id"]: r for r in line_dedup.dedup_lines(docs).collect()}

@@ -174,18 +174,16 @@ def decode(nodes: list[Node], log_odds: np.ndarray) -> list[bool]:
 
 def join_blocks(pieces: list[tuple[int, str]], kept: list[bool]) -> str:
     """Text of the kept nodes: white space becomes one space, blocks are joined by one space."""
-    blocks, last = [], None
+    parts, last = [], None
     for node, text in pieces:
-        if not kept[node]:
+        if not kept[node] or not text:
             last = None
-        elif not text:
-            last = None
-        elif node == last:
-            blocks[-1] += text
-        else:
-            blocks.append(text)
-            last = node
-    return " ".join(" ".join(blocks).split())
+            continue
+        if node != last:
+            parts.append(" ")
+        parts.append(text)
+        last = node
+    return " ".join("".join(parts).split())
 
 
 def main_text(pages: DataFrame, trees: Trees | None = None, html: str = "html") -> DataFrame:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from math import log1p
+from typing import NamedTuple
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+#: Comments, declarations and tags. A tag that is not closed before the next one begins is text.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^'"<>]++)*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -52,27 +56,39 @@ class Node:
     paragraphs: int = 0
 
 
+class Open(NamedTuple):
+    """An element whose end has not come yet."""
+
+    tag: str
+    node: int  # the block element it is or lies in
+    block: int  # place of the innermost open block element, itself included
+    links: int  # open links up to here
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Block elements in page order, the root first, and the page's text pieces with their element.
 
     An empty piece marks a line break. Scripts, styles and form controls are left out with their content.
     """
     nodes, pieces = [Node("", -1, 0, "")], []
-    stack: list[tuple[str, int]] = [("", 0)]
-    links = at = 0
-    end = len(html)
+    stack, places = [Open("", 0, 0, 0)], defaultdict(list)
+    at, end, last = 0, len(html), html.rfind(">")
 
     def add_text(raw: str) -> None:
         text = unescape(raw) if "&" in raw else raw
-        pieces.append((stack[-1][1], text))
-        node = nodes[stack[-1][1]]
+        pieces.append((stack[-1].node, text))
+        node = nodes[stack[-1].node]
         size = len(text.strip())
         node.chars += size
-        node.link_chars += size if links else 0
+        node.link_chars += size if stack[-1].links else 0
         node.stops += text.count(".") + text.count(",")
 
+    def close(place: int) -> None:
+        while len(stack) > place:
+            places[stack.pop().tag].pop()
+
     while at < end:
-        m = TOKEN.search(html, at)
+        m = TOKEN.search(html, at) if at <= last or html.find("<!--", at) >= 0 else None
         if m is None:
             add_text(html[at:])
             break
@@ -83,35 +99,29 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         tag = m[2].lower()
         if m[1]:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
             # an inline end tag does not close the blocks around it
-            if depth and not (tag in INLINE and any(t not in INLINE for t, _ in stack[depth + 1:])):
-                links -= sum(t == "a" for t, _ in stack[depth:])
-                del stack[depth:]
+            if places[tag] and not (tag in INLINE and stack[-1].block > places[tag][-1]):
+                close(places[tag][-1])
             continue
         if tag in RAW:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = at if m[3].endswith("/") and tag == "svg" else close.end() if close else end
+            if not (m[3].endswith("/") and tag == "svg"):
+                over = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+                at = over.end() if over else end
             continue
         if tag == "br" or tag == "hr":
-            pieces.append((stack[-1][1], ""))
+            pieces.append((stack[-1].node, ""))
         if tag in VOID:
             continue
-        if tag in INLINE:
-            links += tag == "a"
-            stack.append((tag, stack[-1][1]))
-            continue
-        for d in range(len(stack) - 1, 0, -1):
-            if tag in ENDED_BY.get(stack[d][0], ()):
-                links -= sum(t == "a" for t, _ in stack[d:])
-                del stack[d:]
-                break
-            if stack[d][0] not in INLINE:
-                break
-        parent = stack[-1][1]
-        nodes.append(Node(tag, parent, nodes[parent].depth + 1, m[3], len(nodes[parent].children)))
-        nodes[parent].children.append(len(nodes) - 1)
-        stack.append((tag, len(nodes) - 1))
+        if tag not in INLINE:
+            if tag in ENDED_BY.get(stack[stack[-1].block].tag, ()):
+                close(stack[-1].block)
+            parent = stack[-1].node
+            nodes.append(Node(tag, parent, nodes[parent].depth + 1, m[3], len(nodes[parent].children)))
+            nodes[parent].children.append(len(nodes) - 1)
+        places[tag].append(len(stack))
+        top = stack[-1]
+        stack.append(Open(tag, top.node, top.block, top.links + (tag == "a")) if tag in INLINE else
+                     Open(tag, len(nodes) - 1, len(stack), top.links))
     for node in reversed(nodes[1:]):
         up = nodes[node.parent]
         up.chars, up.link_chars, up.stops = up.chars + node.chars, up.link_chars + node.link_chars, up.stops + node.stops
@@ -124,6 +134,7 @@ def features(nodes: list[Node]) -> list[list[float]]:
     out: list[list[float]] = []
     whole = max(1, nodes[0].chars)
     above = [(0, 0, 0)]
+    alike = Counter((n.parent, n.tag) for n in nodes)
     for i, n in enumerate(nodes):
         names = [p.lower() for k, v in ATTRIBUTE.findall(n.attributes) if k.lower() in ("class", "id", "role")
                  for p in NAME_PART.findall(v)] if n.attributes.strip() else []
@@ -136,7 +147,7 @@ def features(nodes: list[Node]) -> list[list[float]]:
         kind = [0.0] * len(TAG_GROUPS)
         if group >= 0:
             kind[group] = 1.0
-        same = sum(nodes[c].tag == n.tag for c in up.children) if i and len(up.children) < 50 else len(up.children)
+        same = alike[n.parent, n.tag] if i else 0
         out.append([*kind, bad, good, *inherited, n.depth, log1p(n.chars), n.chars / whole, n.link_chars / max(1, n.chars),
                     n.stops / max(1, n.chars), n.chars / n.elements, n.paragraphs, len(n.children), n.place,
                     n.place / max(1, len(up.children)), same, n.chars / max(1, up.chars)])
