@@ -215,12 +215,17 @@ def test_passages_equal_a_plain_search(spark, monkeypatch):
             assert r["contaminated"] == (r["n_hit"] > 0 and 20 * r["n_hit"] >= r["n_words"])
 
 
-def test_passages_in_odd_rows(spark, odd_docs):
+@pytest.mark.parametrize("block", [decontaminate.BLOCK_WORDS, 1])
+def test_passages_in_odd_rows(spark, odd_docs, monkeypatch, block):
+    """Also where the benchmark is searched in several blocks."""
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block)
     benchmark = spark.createDataFrame([(1, "two three four"), (2, None), (3, "")], "item_id bigint, text string")
-    found = decontaminate.find_passages(odd_docs, benchmark).collect()
-    assert Counter(r["doc_id"] for r in found if r["contaminated"]) == {10: 2, 11: 1}
+    docs = odd_docs.unionByName(table(spark, [(None, "another row of one two three four without an id", None, None)]))
+    found = decontaminate.find_passages(docs, benchmark).collect()
+    assert len(found) == len(ODD) + 1
+    assert Counter(r["doc_id"] for r in found if r["contaminated"]) == {10: 2, 11: 1, None: 1}
     assert {r["n_words"] for r in found if r["doc_id"] in (7, 8, 9)} == {0}
-    kept = decontaminate.drop_contaminated(odd_docs, benchmark)
+    kept = decontaminate.drop_contaminated(docs, benchmark)
     assert kept.columns == odd_docs.columns and kept.count() == len(ODD) - 3
     assert decontaminate.drop_contaminated(odd_docs, benchmark.limit(0)).count() == len(ODD)
     assert decontaminate.find_passages(odd_docs.limit(0), benchmark).isEmpty()

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from tidewise.llm.fm_index import FMIndex
 from tidewise.llm.row_ids import row_id
 from tidewise.llm.words import LETTERS_AND_DIGITS, slices, split_words, translated
+from tidewise.session import work_dir
 
 WINDOW_WORDS = 13
 SHARD_WORDS = 1 << 21
@@ -173,30 +175,50 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     least one word in 20 is hit. A null text has no words; an item with a
     null id counts under ``None``. With an empty benchmark nothing is hit.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = (f"key {rows.schema['key'].dataType.simpleString()}, n_words bigint, n_hit bigint, "
-              "spans array<struct<start: bigint, end: bigint>>, items array<string>")
-    parts = [rows.mapInArrow(_search(phrases(ids, texts, window)), schema)
-             for ids, texts in _blocks(benchmark, item, item_text)]
-    found = parts[0]
-    if len(parts) > 1:
-        every = found
-        for part in parts[1:]:
-            every = every.unionByName(part)
-        numbers = "flatten(transform(flatten(collect_list(spans)), s -> sequence(s.start, s.end - 1)))"
-        found = (every.groupBy("key", "n_words").agg(
-            F.array_sort(F.array_distinct(F.expr(numbers))).alias("hit"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-            .withColumn("starts", F.expr("filter(hit, x -> NOT array_contains(hit, x - 1))"))
-            .withColumn("ends", F.expr("filter(hit, x -> NOT array_contains(hit, x + 1))"))
-            .select("key", "n_words", F.size("hit").cast("bigint").alias("n_hit"),
-                    F.expr("zip_with(starts, ends, (a, b) -> named_struct('start', a, 'end', b + 1))")
-                    .alias("spans"), "items"))
+    blocks = _blocks(benchmark, item, item_text)
+    block, following = next(blocks), next(blocks, None)
+    if following is None:
+        found = _find(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), *block, window)
+    else:
+        found = _find_in_blocks(docs, chain([block, following], blocks), key, text, window)
     return found.select(F.col("key").alias(key), "n_words", "n_hit", "spans", "items",
                         ((F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words")))
                         .alias("contaminated"))
 
 
+def _find(rows: DataFrame, ids: list, texts: list, window: int) -> DataFrame:
+    """What one block of items hits in ``rows`` of ``key`` and ``text``."""
+    schema = (f"key {rows.schema['key'].dataType.simpleString()}, n_words bigint, n_hit bigint, "
+              "spans array<struct<start: bigint, end: bigint>>, items array<string>")
+    return rows.mapInArrow(_search(phrases(ids, texts, window)), schema)
+
+
+def _find_in_blocks(docs: DataFrame, blocks: Iterator[tuple[list, list]], key: str, text: str,
+                    window: int) -> DataFrame:
+    """Search one block of items after the other and merge what they hit in each row.
+
+    Each block's finds are written before the next block is read, so one block
+    at a time is held. Rows are told apart by key and text; rows that repeat
+    both are merged as one and returned as often as they occur.
+    """
+    spark = docs.sparkSession
+    path, n = work_dir(spark, "benchmark-blocks"), 0
+    rows = docs.select(row_id(key, text).alias("key"), F.col(text).alias("text"))
+    for n, block in enumerate(blocks, 1):
+        _find(rows, *block, window).write.parquet(f"{path}/block={n}")
+    numbers = "flatten(transform(flatten(collect_list(spans)), s -> sequence(s.start, s.end - 1)))"
+    return (spark.read.parquet(path).groupBy("key", "n_words").agg(
+        (F.count("*") / n).cast("int").alias("copies"),
+        F.array_sort(F.array_distinct(F.expr(numbers))).alias("hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        .withColumn("starts", F.array_except("hit", F.transform("hit", lambda x: x + 1)))
+        .withColumn("ends", F.array_except(F.transform("hit", lambda x: x + 1), "hit"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("key.id", "n_words", F.size("hit").cast("bigint").alias("n_hit"),
+                F.expr("zip_with(starts, ends, (a, b) -> named_struct('start', a, 'end', b))").alias("spans"), "items")
+        .withColumnRenamed("id", "key"))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """The rows of ``docs`` without contaminated documents; rows that share a key are judged each by its text."""
