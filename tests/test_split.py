@@ -3,7 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tidewise.functions.split import key_fraction
-from tidewise.operators.split import keyed_split, random_split, with_keyed_split
+from tidewise.operators.split import keyed_split, random_split, with_keyed_split, with_random_split
 
 
 def expected_u(key, seed=42):
@@ -43,3 +43,9 @@ def test_random_split_covers_every_row_once(spark):
     assert train.count() + test.count() == 2000
     assert train.join(test, "id").count() == 0
     assert df.select(F.count("*")).first()[0] == 2000
+
+
+def test_random_side_is_drawn_for_each_row(spark):
+    rows = with_random_split(spark.range(0, 20_000, 1, 3).select((F.col("id") % 5000).alias("k"))).collect()
+    assert len(rows) == 20_000
+    assert abs(sum(r["held_out"] for r in rows) / 20_000 - 0.2) <= 4 * (0.16 / 20_000) ** 0.5

@@ -25,16 +25,13 @@ def keyed_split(df: DataFrame, key: str, seed: int = 42,
     return df.where(u < 1.0 - test_size), df.where(u >= 1.0 - test_size)
 
 
+def with_random_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, flag: str = "held_out") -> DataFrame:
+    """Add ``held_out``, drawn for each row in the same pass; it depends on partitioning."""
+    return df.withColumn(flag, F.rand(seed) >= 1.0 - test_size)
+
+
 def random_split(df: DataFrame, test_size: float = 0.2,
                  seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Seeded unstratified split without a key; membership depends on partitioning."""
     train, test = df.randomSplit([1.0 - test_size, test_size], seed=seed)
     return train, test
-
-
-def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
-                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(train, test): keyed and reproducible when ``key`` is given, else a random split."""
-    if key is not None:
-        return keyed_split(df, key, seed, test_size)
-    return random_split(df, test_size, seed)

@@ -98,10 +98,7 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manifest row with its side of a seeded random 80/20 split."""
-    m = _manifest(spark, data_dir).select("PassengerId")
-    train, test = split.random_split(m, TEST_SIZE, SEED)
-    return train.withColumn("held_out", F.lit(False)).unionByName(
-        test.withColumn("held_out", F.lit(True)))
+    return split.with_random_split(_manifest(spark, data_dir).select("PassengerId"), TEST_SIZE, SEED)
 
 
 def customer_segment_index(spark: SparkSession, data_dir: str) -> DataFrame:
