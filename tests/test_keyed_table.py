@@ -43,6 +43,14 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
         keyed_table.merge(path, rows(spark, []), "k", latest, "a/b")
 
 
+def test_table_that_starts_empty(spark, scratch):
+    path = f"{scratch}/table"
+    keyed_table.merge(path, rows(spark, []), "k", latest, "one")
+    assert keyed_table.read_keyed(spark, path).columns == ["k", "at", "v"] and content(spark, path) == []
+    keyed_table.merge(path, rows(spark, [(1, 1, "a")]), "k", latest, "two")
+    assert content(spark, path) == [(1, 1, "a")]
+
+
 def test_merge_stopped_while_swapping_is_finished(spark, scratch):
     path, change = f"{scratch}/table", rows(spark, [(i, 2, "b") for i in range(0, 100, 2)])
     keyed_table.merge(path, rows(spark, [(i, 1, "a") for i in range(100)]), "k", latest, "one", 4)

@@ -46,7 +46,7 @@ def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .drop("__pos", "__first"))
 
 
-def dense_positions(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
+def dense_positions(df: DataFrame, order: list) -> DataFrame:
     """Add ``__pos``, the 0-based position of each row in ``order``, computed in parallel.
 
     Rows are range-partitioned and sorted by ``order`` and checkpointed, so the
@@ -54,10 +54,8 @@ def dense_positions(df: DataFrame, order: list, partitions: int | None = None) -
     partition) gives its starting offset, and a window per partition numbers
     its rows.  Ties in ``order`` must not occur.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or spark.sparkContext.defaultParallelism * 4
-    sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    checkpoint_root(df.sparkSession)
+    sorted_rows = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                    .withColumn("__part", F.spark_partition_id()).checkpoint(eager=True))
     sizes = sorted_rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -49,15 +49,19 @@ def merge(path: str, changes: DataFrame, key: str, resolve: Callable[[DataFrame]
     if not merge_id.replace("-", "").isalnum():
         raise ValueError(f"merge_id {merge_id!r} has characters other than letters, digits and hyphens")
     spark = changes.sparkSession
+    if not exists(spark, f"{path}/_SUCCESS"):  # no merge has ended yet, so there is nothing to keep
+        rows = resolve(changes)
+        (rows.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET)
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+        rows.limit(0).write.mode("overwrite").parquet(f"{path}/{BUCKET}=-1")  # columns of a table without rows
+        return
     staged = f"{path}_merge"
     if not (exists(spark, f"{staged}/_SUCCESS") and exists(spark, f"{staged}/{MERGE}={merge_id}")):
         found = changes.withColumn(BUCKET, bucket_of(key, buckets)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = found
-            if exists(spark, path):
-                # one small number per bucket reaches the driver
-                touched = [r[0] for r in found.select(BUCKET).distinct().collect()]
-                rows = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).unionByName(found)
+            # one small number per bucket reaches the driver
+            touched = [r[0] for r in found.select(BUCKET).distinct().collect()]
+            rows = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).unionByName(found)
             (resolve(rows.drop(BUCKET)).withColumns({BUCKET: bucket_of(key, buckets), MERGE: F.lit(merge_id)})
              .repartition(BUCKET).write.mode("overwrite").partitionBy(MERGE, BUCKET).parquet(staged))
         finally:
