@@ -194,6 +194,34 @@ def test_quality_of_held_out_documents(spark):
     assert all(r["kept"] and r["score"] is None for r in alone) and len(alone) == len(found)
 
 
+def test_views_learn_from_every_unlabelled_document(spark):
+    rng = random.Random(8)
+    good, bad = [f"good{i}" for i in range(40)], [f"bad{i}" for i in range(40)]
+    rows = [(i, " ".join(rng.choices(good if i % 2 else bad, k=30)), "en", "made" if i % 2 else "up") for i in range(300)]
+    # made up: wording that no labelled document has, beside words that tell its class
+    rows += [(1000 + i, " ".join(rng.choices(bad, k=30)) + " jackpot", "en", "up") for i in range(500)]
+    docs = table(spark, rows).select(F.col("doc_id").alias("key"), "text", "source", "lang").repartition(7)
+    labels = spark.createDataFrame([(i, float(i % 2)) for i in range(300)], "key bigint, label double")
+    model = cotraining.fit(docs, labels)
+    assert model.text[cotraining._hashed(["jackpot"])[0]] < 0
+
+    pool = docs.where("key >= 1000")
+    counts = cotraining.confident_counts(pool, [model.text, model.page])
+    plain = np.zeros_like(counts)
+    for r in pool.toArrow().to_batches():
+        views = cotraining.text_view(r["text"]), cotraining.page_view(r)
+        odds = [v.odds(m) for v, m in zip(views, (model.text, model.page))]
+        for i, other in enumerate(odds[::-1]):
+            for n, o in enumerate(other):
+                p = 1 / (1 + math.exp(-o))
+                if p >= cotraining.CONFIDENT or p <= 1 - cotraining.CONFIDENT:
+                    own = plain[i, int(p > 0.5)]
+                    np.add.at(own, views[i].places[views[i].starts[n]:views[i].starts[n + 1]], 1)
+                    own[-1] += 1
+    assert counts.sum() > 0 and (counts == plain).all()
+    assert not cotraining.confident_counts(pool.limit(0), [model.text, model.page]).any()
+
+
 @pytest.fixture(scope="module")
 def trees(spark):
     return html_text.fit(spark, 1500)
