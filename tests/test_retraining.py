@@ -7,10 +7,11 @@ import duckdb
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
+from tidewise.operators.shared_fit import Fit, fit_together
 from tidewise.plans import retraining
 from tidewise.sources.models import load_model
 from tidewise.sources.tables import read_table
-from tidewise.spec import PASSENGER_COLUMNS
+from tidewise.spec import PASSENGER_COLUMNS, PASSENGER_FEATURES
 
 
 def test_retraining_replaces_every_output_at_the_given_locations(spark, odd, scratch):
@@ -72,3 +73,28 @@ def test_one_penalty_is_chosen(spark, sf001):
     assert [r["penalty"] for r in rows] == list(retraining.PENALTIES)
     best = max(r["mean_auc"] for r in rows)
     assert [r["penalty"] for r in rows if r["chosen"]] == [min(r["penalty"] for r in rows if r["mean_auc"] == best)]
+
+
+def test_models_fitted_together_equal_their_own_fits(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(400):
+        x = [rng.gauss(5, 1), rng.gauss(0, 30), 7.0]  # the last one is constant
+        rows.append((x, float(rng.random() < 1 / (1 + math.exp(5 - x[0] - x[1] / 40))), i % 3))
+    rows.append(([1.0, 1.0, 7.0], None, 0))
+    fits = [Fit(frozenset({0, 1}), (0, 1, 2)), Fit(frozenset({0, 2}), (1,)), Fit(frozenset({1, 2}), (0, 1), 0.3),
+            Fit(frozenset({9}), (0, 1))]
+    table = spark.createDataFrame(rows, "features array<double>, label double, part int").repartition(5)
+    found = fit_together(table, fits, 3)
+    assert found[3] is None
+    for fit, got in zip(fits, found[:3]):
+        used = [i for i in fit.features if i != 2]
+        want = _fit([(np.array(x)[used], y) for x, y, part in rows if part in fit.parts and y is not None], fit.penalty)
+        assert np.allclose(got[1:][used], want, rtol=1e-6)
+        assert all(got[1 + i] == 0 for i in range(3) if i not in used)
+
+
+def test_a_model_without_sex_ranks_worse(spark, sf001):
+    rows = {r["left_out"]: r for r in retraining.feature_ablation(spark, sf001).collect()}
+    assert list(rows) == ["none", *PASSENGER_FEATURES]
+    assert rows["Sex_Index"]["auc"] < rows["none"]["auc"] and rows["Sex_Index"]["log_loss"] > rows["none"]["log_loss"]

@@ -34,14 +34,18 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``column_name, value, n, idx``: each column's dictionary with its indexes.
+    """``column_name, value, n, idx``: each column's dictionary with its indexes."""
+    return ranked_values(category_counts(df, cols))
+
+
+def ranked_values(counts: DataFrame, groups: Sequence[str] = ("column_name",)) -> DataFrame:
+    """Add ``idx`` to counted values: their place within ``groups``, most frequent first.
 
     Distinct values are ranked by :func:`dense_positions`, so no task holds a whole column.
     """
-    ranked = dense_positions(category_counts(df, cols), [F.col("column_name").asc(), F.col("n").desc(),
-                                                         F.col("value").asc()])
-    first = ranked.groupBy("column_name").agg(F.min("__pos").alias("__first"))
-    return (ranked.join(first, "column_name")
+    ranked = dense_positions(counts, [*map(F.asc, groups), F.col("n").desc(), F.col("value").asc()])
+    first = ranked.groupBy(*groups).agg(F.min("__pos").alias("__first"))
+    return (ranked.join(first, list(groups))
             .withColumn("idx", (F.col("__pos") - F.col("__first")).cast("double"))
             .drop("__pos", "__first"))
 

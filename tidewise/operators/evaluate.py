@@ -127,12 +127,45 @@ def confusion_metrics(df: DataFrame, p: str, label: str, threshold: float = 0.5)
     )
 
 
-def log_loss(df: DataFrame, p: str, label: str, eps: float = 1e-15) -> DataFrame:
-    """``rows, log_loss``: mean negative log-likelihood in natural log, p clipped to [eps, 1-eps]."""
+def log_loss(df: DataFrame, p: str, label: str, eps: float = 1e-15, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``rows, log_loss`` per group: mean negative log-likelihood in natural log, p clipped to [eps, 1-eps]."""
     q = F.least(F.greatest(F.col(p), F.lit(eps)), F.lit(1.0 - eps))
     y = F.col(label)
     nll = -(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.avg(nll).alias("log_loss"))
+    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"), F.avg(nll).alias("log_loss"))
+
+
+def cutoff_table(df: DataFrame, p: str, label: str, ranges: int = 512) -> DataFrame:
+    """What every cut-off would predict: ``cutoff, predicted, tp, precision, recall, chosen``.
+
+    Cut-offs are 0 and every distinct ``p``; rows with a greater ``p`` are
+    predicted positive. ``chosen`` marks the cut-off with the greatest F1
+    score, the smallest on a tie. Rows are first counted per distinct ``p``;
+    these are cut into ranges of about equal size, and each range adds its own
+    counts to the totals of the ranges above it, so no task sorts them all.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    counted = df.where(F.col(p).isNotNull()).select(
+        F.col(p).cast("double").alias("cutoff"), F.lit(1).alias("n"), F.when(F.col(label) == 1.0, 1).otherwise(0).alias("pos"))
+    zero = spark.range(1).select(F.lit(0.0).alias("cutoff"), F.lit(0).alias("n"), F.lit(0).alias("pos"))
+    per_score = counted.unionByName(zero).groupBy("cutoff").agg(
+        F.sum("n").alias("n"), F.sum("pos").alias("pos")).checkpoint()
+    per_score = in_ranges(per_score, "cutoff", score_ranges(per_score, "cutoff", ranges), "__range")
+    higher = Window.orderBy(F.desc("__range")).rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    totals = per_score.groupBy("__range").agg(F.sum("n").alias("n"), F.sum("pos").alias("pos")).select(
+        "__range", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("__n"),
+        F.coalesce(F.sum("pos").over(higher), F.lit(0)).alias("__pos"))
+    above = Window.partitionBy("__range").orderBy(F.desc("cutoff")).rowsBetween(Window.unboundedPreceding, -1)
+    positives = per_score.agg(F.sum("pos")).first()[0]
+    out = per_score.join(F.broadcast(totals), "__range").select(
+        "cutoff", (F.coalesce(F.sum("n").over(above), F.lit(0)) + F.col("__n")).alias("predicted"),
+        (F.coalesce(F.sum("pos").over(above), F.lit(0)) + F.col("__pos")).alias("tp"))
+    f1 = 2 * F.col("tp") / (F.col("predicted") + positives)
+    best = out.agg(F.max(F.struct(f1, -F.col("cutoff"), "cutoff"))["cutoff"]).first()[0] if positives else None
+    return out.select("cutoff", "predicted", "tp", F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).alias("precision"),
+                      (F.col("tp") / F.lit(positives) if positives else F.lit(None).cast("double")).alias("recall"),
+                      F.coalesce(F.col("cutoff") == F.lit(best), F.lit(False)).alias("chosen"))
 
 
 def calibration_bands(df: DataFrame, p: str, label: str, bands: int = 10) -> DataFrame:

@@ -82,6 +82,11 @@ def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.calibration_bands(held_out_scores(_manifest(spark, data_dir)), "p", "label")
 
 
+def survival_cutoff_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of held-out predictions at every possible cut-off, and the best one."""
+    return evaluate.cutoff_table(held_out_scores(_manifest(spark, data_dir)), "p", "label")
+
+
 def per_voyage_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact held-out ROC AUC per sailing, each row keeping its own VoyageId.
 
@@ -211,6 +216,17 @@ FROM (SELECT count(*) FILTER (WHERE p > 0.5 AND label = 1.0) AS tp,
              count(*) FILTER (WHERE p <= 0.5 AND label = 1.0) AS fn,
              count(*) FILTER (WHERE p <= 0.5 AND label <> 1.0) AS tn FROM held)
 """
+SURVIVAL_CUTOFF_CHOICE_SQL = SCORED_SQL + """
+, cuts AS (SELECT p AS cutoff FROM held UNION SELECT 0.0),
+tried AS (
+  SELECT cutoff, count(held.p) AS predicted, count(held.p) FILTER (WHERE label = 1.0) AS tp,
+         (SELECT count(*) FROM held WHERE label = 1.0) AS pos
+  FROM cuts LEFT JOIN held ON held.p > cutoff GROUP BY cutoff)
+SELECT cutoff, predicted, tp, CASE WHEN predicted > 0 THEN tp / predicted END AS precision,
+       CASE WHEN pos > 0 THEN tp / pos END AS recall,
+       pos > 0 AND row_number() OVER (ORDER BY 2 * tp / nullif(predicted + pos, 0) DESC NULLS LAST, cutoff) = 1 AS chosen
+FROM tried
+"""
 LOG_LOSS_SQL = SCORED_SQL + """
 SELECT CAST(count(*) AS BIGINT) AS rows,
        avg(-(label * ln(least(greatest(p, 1e-15), 1 - 1e-15))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.split import key_fraction
-from ..operators.evaluate import tie_aware_auc
-from ..operators.learn import fit_logistic, margin
+from ..operators.evaluate import log_loss, tie_aware_auc
+from ..operators.learn import fit_logistic, margin, sigmoid
+from ..operators.shared_fit import Fit, fit_together
 from ..session import discard, work_dir
 from ..sources import files
 from ..sources.models import save_model
@@ -34,19 +35,24 @@ def cross_validated_auc(rows: DataFrame, penalties=PENALTIES, folds: int = FOLDS
     """``penalty, mean_auc``: mean over the folds of the AUC of models fitted on the other folds.
 
     ``rows`` has ``features``, ``label`` and ``fold``. All penalties and folds
-    are scored and ranked in one pass. Folds that lack a class are left out.
+    are fitted together, one pass a step, and scored and ranked in one pass.
+    Folds that lack a class are left out, as are those whose model would.
     """
-    models = {(penalty, fold): fit_logistic(rows.where(F.col("fold") != fold), regParam=penalty, **CONVERGED)
-              for penalty in penalties for fold in range(folds)}
+    width = len(rows.select(vector_to_array("features")).first()[0]) if not rows.isEmpty() else 0
+    cases = [(penalty, fold) for penalty in penalties for fold in range(folds)]
+    fits = [Fit(frozenset(range(folds)) - {fold}, tuple(range(width)), penalty) for penalty, fold in cases]
+    models = dict(zip(cases, fit_together(
+        rows.select(vector_to_array("features").alias("features"), "label", F.col("fold").alias("part")), fits, width)))
     scores = []
     for penalty in penalties:
         own = F.lit(None).cast("double")
         for fold in range(folds):
             m = models[penalty, fold]
-            own = F.when(F.col("fold") == fold, margin("x", m.intercept, m.coefficients.toArray())).otherwise(own)
+            if m is not None:
+                own = F.when(F.col("fold") == fold, margin("x", m[0], m[1:])).otherwise(own)
         scores.append(F.struct(F.lit(penalty).alias("penalty"), own.alias("margin")))
     scored = rows.select("fold", "label", vector_to_array("features").alias("x")).select(
-        "fold", "label", F.inline(F.array(*scores)))
+        "fold", "label", F.inline(F.array(*scores))).where("margin IS NOT NULL")
     per_fold = tie_aware_auc(scored, "margin", "label", ["penalty", "fold"])
     return per_fold.groupBy("penalty").agg(F.avg("auc").alias("mean_auc"))
 
@@ -65,9 +71,9 @@ def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         fold = F.least(F.floor(F.col("u") / (training_share / FOLDS)), F.lit(FOLDS - 1))
         training = rows.where(F.col("u") < training_share).withColumn("fold", fold)
-        found = sorted(cross_validated_auc(training).collect())  # one row for each penalty
-        ranked = [r for r in found if r["mean_auc"] is not None]
-        best = max(ranked, key=lambda r: (r["mean_auc"], -r["penalty"]))["penalty"] if ranked else None
+        found = {r["penalty"]: r["mean_auc"] for r in cross_validated_auc(training).collect()}  # one row a penalty
+        ranked = [p for p in PENALTIES if found.get(p) is not None]
+        best = max(ranked, key=lambda p: (found[p], -p)) if ranked else None
         if best is not None:
             model = fit_logistic(training, regParam=best, **CONVERGED)
             path = f"{work_dir(spark, 'penalty_cross_validation')}/model"
@@ -78,10 +84,38 @@ def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             log.info("penalty %s, held-out ROC AUC %s, model in %s", best, auc, path)
     finally:
         rows.unpersist()
-    return spark.createDataFrame([(*r, r["penalty"] == best) for r in found],
+    return spark.createDataFrame([(p, found.get(p), p == best) for p in PENALTIES],
                                  "penalty double, mean_auc double, chosen boolean")
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out AUC and log loss of the survival model with all features and without each of them.
+
+    The nine models are fitted together until their weights stand still, without penalty.
+    """
+    names = PASSENGER.features
+    held_out = key_fraction(PASSENGER.key, survival.SEED) >= 1.0 - survival.TEST_SIZE
+    rows = survival.preprocess(read_table(spark, data_dir, "manifest")).rows.select(
+        vector_to_array("features").alias("features"), "label", held_out.cast("int").alias("part")).where(
+        "label IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        every = range(len(names))
+        fits = {"none": Fit(frozenset({0}), tuple(every))} | {
+            name: Fit(frozenset({0}), tuple(i for i in every if i != out)) for out, name in enumerate(names)}
+        models = dict(zip(fits, fit_together(rows, list(fits.values()), len(names))))
+        fitted = [F.struct(F.lit(name).alias("left_out"), margin("features", m[0], m[1:]).alias("margin"))
+                  for name, m in models.items() if m is not None]
+        aucs, losses = {}, {}
+        if fitted:
+            scored = rows.where("part = 1").select("label", F.inline(F.array(*fitted))).withColumn("p", sigmoid(F.col("margin")))
+            aucs = {r["left_out"]: r["auc"] for r in tie_aware_auc(scored, "margin", "label", ["left_out"]).collect()}
+            losses = {r["left_out"]: r["log_loss"] for r in log_loss(scored, "p", "label", group_cols=["left_out"]).collect()}
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([(name, aucs.get(name), losses.get(name)) for name in models],
+                                 "left_out string, auc double, log_loss double")
+
+
 def retrain(passengers: DataFrame, locations: Mapping[str, str]) -> None:
     """Fit the model on all ``passengers`` and replace every output at its location.
 
