@@ -17,6 +17,8 @@ model shuffles nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -73,6 +75,12 @@ def check_statement(spec: FeatureSpec) -> str:
     return "SELECT " + ", ".join(cols) + " FROM __THIS__"
 
 
+def weighted_inputs(spec: FeatureSpec, intercept: float, weights: Sequence[float]) -> SQLTransformer:
+    """A last stage with given logistic weights: adds ``margin``, the log-odds of the target."""
+    terms = [_double(intercept), *(f"{_double(w)} * {_ident(f + INPUT)}" for f, w in zip(spec.features, weights))]
+    return SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS margin FROM __THIS__")
+
+
 def fit_preprocessing(df: DataFrame, spec: FeatureSpec, fit_rows: DataFrame | None = None) -> PipelineModel:
     """Fit fills and dictionaries on ``fit_rows`` (all of ``df`` by default)."""
     fit_rows = df if fit_rows is None else fit_rows
