@@ -99,3 +99,17 @@ def test_upload_stream_reads_each_file_once(spark, scratch):
     bad = spark.read.parquet(f"{scratch}/out/quarantine").collect()
     assert [(r["file_name"], r["PassengerId"]) for r in typed] == [("a.csv", 1)]
     assert [(r["file_name"], r["line_no"], r["reason"]) for r in bad] == [("b.csv", 2, "bad_label")]
+
+
+def test_waiting_uploads_share_a_micro_batch(spark, scratch):
+    landing = f"{scratch}/landing-x2"
+    os.makedirs(landing)
+    for n in range(3):  # made-up uploads
+        with open(f"{landing}/{n}.csv", "w") as fh:
+            fh.write("PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n"
+                     f'{n},0,3,"A, Mr. B",male,22,1,0,T,7.25,,S\n')
+    stream = upload_stream.upload_stream(spark, landing)
+    upload_stream.start_ingest(stream, "landing-x2", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/out/manifest").collect()
+    assert sorted((r["file_name"], r["PassengerId"], r["batch_id"]) for r in rows) == [
+        ("0.csv", 0, 0), ("1.csv", 1, 0), ("2.csv", 2, 0)]

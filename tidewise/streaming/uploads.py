@@ -10,6 +10,7 @@ its lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,10 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sources import uploads
 
 
-def upload_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """One row per landed upload: ``path`` and its whole text."""
+def upload_stream(spark: SparkSession, landing: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """One row per landed upload: ``path`` and its whole text.
+
+    A micro-batch takes as many waiting uploads as ``bytes_per_batch`` holds, one at least.
+    """
     return (spark.readStream.format("text").option("wholetext", "true")
-            .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true").option("maxBytesPerTrigger", bytes_per_batch)
             .load(landing)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
 
@@ -51,11 +55,17 @@ def start_ingest(stream: DataFrame, landing_name: str, out: str,
     """Parse each micro-batch of uploads; append typed rows and quarantined lines.
 
     Both outputs are written to ``batch_id=<id>`` folders that a replay overwrites.
+    The lines of a micro-batch are parsed once for both.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed, quarantine = uploads.ingest(numbered_lines(batch, landing_name))
-        typed.write.mode("overwrite").parquet(f"{out}/manifest/batch_id={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        lines = numbered_lines(batch, landing_name)
+        parsed = uploads.parse_lines(lines, uploads.header_rows(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            typed, quarantine = uploads.split_parsed(parsed)
+            typed.write.mode("overwrite").parquet(f"{out}/manifest/batch_id={batch_id}")
+            quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        finally:
+            parsed.unpersist()
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
