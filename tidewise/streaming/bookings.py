@@ -45,10 +45,16 @@ ACCEPTED_DELAY = "INTERVAL 24 HOURS"
 WATERMARK_DELAY = "1 hour"
 
 
-def booking_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed as a stream of rows, ``files_per_batch`` landed files per micro-batch."""
-    return (spark.readStream.schema(BOOKING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def booking_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The feed as a stream of rows, ``files_per_batch`` landed files per micro-batch.
+
+    With None a micro-batch takes all files that wait. Use it where a slice of
+    the feed lands as several files, which are in no order among themselves.
+    """
+    reader = spark.readStream.schema(BOOKING_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
