@@ -46,6 +46,27 @@ def test_csv_export_keeps_null_empty_and_spaces_apart(spark, scratch):
     assert files.data_files(back) == 1
 
 
+def test_exported_csv_is_parsed_by_several_tasks(spark, scratch):
+    df = spark.range(2000).selectExpr("id", "concat('A, \"', id, '\"') AS a", "if(id % 3 = 0, null, '') AS b",
+                                      "concat(' x', char(13)) AS c")
+    files.csv_export(df, f"{scratch}/out")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        back = files.csv_read_back(spark, f"{scratch}/out", df.schema)
+        assert back.rdd.getNumPartitions() > 1
+        assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert files.data_files(back) == 1
+
+
+def test_exported_csv_keeps_line_breaks_in_values(spark, scratch):
+    df = spark.createDataFrame([(1, "a\nb", "x"), (2, '"\n,', None), (3, "", "y")], "k int, a string, b string")
+    files.csv_export(df, f"{scratch}/out")
+    assert sorted(files.csv_read_back(spark, f"{scratch}/out", df.schema).collect()) == sorted(df.collect())
+
+
 def test_parquet_roundtrip_keeps_nan_and_overwrites(spark, scratch):
     df = spark.createDataFrame([(1, float("nan"), " é "), (1, float("nan"), " é "), (2, None, None)],
                                "k int, x double, s string")
