@@ -58,6 +58,15 @@ def test_daily_run_steps_and_rerun(spark, odd, caplog):
     assert set(rerun) == set(daily.OUTPUTS) and all(rerun.values())
 
 
+def test_daily_run_trains_on_the_stored_features(spark, odd, scratch, monkeypatch):
+    given, train = [], survival.train
+    monkeypatch.setattr(survival, "train", lambda p: given.append(p) or train(p))
+    results = daily.daily_run(spark, read_table(spark, odd, "manifest_lines"), f"{scratch}/run", stop_after="train")
+    assert [status for _, _, status in results] == ["ok"] * 3
+    files = given[0].rows.inputFiles()
+    assert files and all("/run/preprocessed/" in f for f in files)
+
+
 def test_calibration_rows_cover_held_out(spark, odd):
     bands = evaluation.calibration_by_decile(spark, odd).collect()
     auc = evaluation.roc_auc_exact(spark, odd).first()
