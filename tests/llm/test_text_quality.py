@@ -7,6 +7,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +118,38 @@ def test_a_passage_of_common_phrases_is_found(spark):
     assert [(r["doc_id"], r["start"], r["end"], r["other"]) for r in found] == [(5, 40, 160, 4)]
 
 
+def test_links_equal_a_plain_search():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        key, seed, after = (rng.integers(0, n, 60) for n in (9, 6, 3))
+        place = rng.permutation(60)
+        want, rows = set(), list(zip(key.tolist(), place.tolist(), seed.tolist(), after.tolist()))
+        for b, y, s, t in rows:
+            first = min(r[:2] for r in rows if r[2] == s)
+            previous = max((r[:2] for r in rows if r[2:] == (s, t) and r[0] < b), default=first)
+            want |= {(b, a, y, x) for a, x in (first, previous) if a < b}
+        found = list(zip(*(c.tolist() for c in passages.links(key, place, seed, after))))
+        assert len(found) == len(set(found)) and set(found) == want
+
+
+def test_seeds_travel_in_few_bytes(spark):
+    """A seed of its own, which almost every word has, takes less than 12 bytes with its place and document."""
+    rng = random.Random(34)
+    docs = table(spark, [(i, sentence(rng, 500, 10 ** 6), None, None) for i in range(40)]).select(
+        F.col("doc_id").alias("key"), "text").toArrow()
+    schema = pa.schema([("part", pa.int32()), ("keys", pa.list_(pa.int64())), *((c, pa.binary()) for c in "kpsa")])
+    packed = list(passages._find_seeds(4, schema)(iter(docs.to_batches())))
+    sent = b"".join(value for batch in packed for column in batch.columns[2:] for value in column.to_pylist())
+    assert len(pa.compress(sent, "lz4", asbytes=True)) < 12 * 40 * 497
+
+
+def test_aligning_equal_long_texts_ends_with_them():
+    words = [f"w{i % 977}" for i in range(60_000)]
+    start = time.process_time()
+    assert passages.reach(words, list(words)) == [(0, 0, 0), (60_000, 60_000, 60_000)]
+    assert time.process_time() - start < 5
+
+
 def test_best_chain_equals_a_plain_search():
     rng = random.Random(4)
     start = 1 + 2 * passages.GAP_COST * passages.WINDOW
