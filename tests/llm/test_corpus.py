@@ -2,8 +2,12 @@
 
 import os
 import random
+import subprocess
+import sys
+import textwrap
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -340,3 +344,26 @@ def test_token_store_of_odd_rows(spark, scratch, odd_docs, tokenizer_file):
     assert token_store.read_tokens(spark, f"{scratch}/odd").count() == len(ODD)
     token_store.write_tokens(odd_docs.limit(0), f"{scratch}/none", tokenizer_file, 2)
     assert token_store.read_tokens(spark, f"{scratch}/none").isEmpty()
+
+
+def test_memory_is_given_back_after_each_slice():
+    """A process that has split 24 MB of text holds little more than before. The text is made up for the test."""
+    script = textwrap.dedent("""
+        import re
+        import numpy as np
+        import pyarrow as pa
+        from tidewise.llm.words import slices, split_words
+
+        def held():
+            with open("/proc/self/smaps_rollup") as lines:
+                return int(re.search(r"Pss_Anon: +([0-9]+)", lines.read())[1]) / 1024
+
+        text = pa.array([" ".join(map(str, range(i, i + 400))) for i in range(12_000)])
+        batch, before = pa.RecordBatch.from_arrays([text], ["text"]), held()
+        for part in slices([batch], "text"):
+            words = split_words(part["text"])[0].dictionary_encode()
+            del words
+        print(held() - before)
+    """)
+    found = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True, cwd=Path(__file__).parents[2])
+    assert float(found.stdout) < 8
