@@ -143,6 +143,27 @@ def test_seeds_travel_in_few_bytes(spark):
     assert len(pa.compress(sent, "lz4", asbytes=True)) < 12 * 40 * 497
 
 
+def test_words_around_chains_are_sent_in_rounds(spark, monkeypatch):
+    """Each round sends in proportion to the texts, however many chains there are; together they find the same."""
+    rng = random.Random(35)
+    rows = spark.createDataFrame([(i, sentence(rng, 20)) for i in range(500)], "key bigint, text string")
+    pairs = [(b, a) for b in range(100, 500) for a in range(4)]
+    chained = spark.createDataFrame([(b, a, [(0, 4, 0, 4)]) for b, a in pairs],
+                                    f"b bigint, a bigint, spans {passages.SPANS_KIND}")
+    rounds = [[(r["b"], r["a"]) for r in share.collect()] for share in passages._rounds(chained, rows)]
+    size = sum(len(r["text"]) for r in rows.collect())
+    assert max(map(len, rounds)) * passages.CHAIN_BYTES < 2 * passages.ROUND_SIZE * size
+    assert sorted(pair for share in rounds for pair in share) == pairs
+    assert sum(len({b for b, _ in share}) for share in rounds) == 400
+
+    shared = sentence(rng, 60)
+    docs = table(spark, [(i, f"{sentence(rng, 30)} {shared}", None, None) for i in range(8)])
+    once = sorted(passages.shared_passages(docs).collect())
+    monkeypatch.setattr(passages, "CHAIN_BYTES", 2000)
+    assert {r["doc_id"] for r in once} == set(range(1, 8))
+    assert sorted(passages.shared_passages(docs).collect()) == once
+
+
 def test_aligning_equal_long_texts_ends_with_them():
     words = [f"w{i % 977}" for i in range(60_000)]
     start = time.process_time()
